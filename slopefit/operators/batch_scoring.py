@@ -120,7 +120,7 @@ def score_tasks(series: DataFrame, tasks: DataFrame, block_rows: int = 8192, chu
     out = tasks.join(sums, TASK_KEYS, "left")
     n_rows = F.coalesce(F.col("n_rows"), F.lit(0)).cast("long")
     n_finite = F.coalesce(F.col("n_finite"), F.lit(0)).cast("long")
-    raw = -(F.col("_se") / n_rows)
+    raw = -F.try_divide(F.col("_se"), n_rows.cast("double"))
     score = F.when(n_rows == 0, F.lit(None).cast("double")).when(is_finite(raw), raw).otherwise(F.lit(fm.FLOOR_SCORE))
-    finite_score = F.when(n_finite > 0, -(F.col("_sf") / n_finite))
+    finite_score = F.when(n_finite > 0, -F.try_divide(F.col("_sf"), n_finite.cast("double")))
     return out.select(*TASK_KEYS, n_rows.alias("n_rows"), n_finite.alias("n_finite"), score.alias("score"), finite_score.alias("finite_score"))

@@ -49,16 +49,21 @@ def local_positions(df: DataFrame, keys: Sequence[str], order: str, values: Sequ
     return df.select("*", *cols)
 
 
-def bucket_offsets(local: DataFrame, keys: Sequence[str], order: str, values: Sequence[str]) -> DataFrame:
-    """Step 2: per bucket, rows before it, total rows and the adjacent edge rows."""
+def bucket_stats(local: DataFrame, keys: Sequence[str], order: str, values: Sequence[str]) -> DataFrame:
+    """Per bucket: row count and its first and last rows' values."""
     edge = F.struct(*[F.col(v) for v in (values or [order])])
-    stats = local.groupBy(*keys, BUCKET).agg(
+    return local.groupBy(*keys, BUCKET).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min_by(edge, F.col(order)).alias("_first"),
         F.max_by(edge, F.col(order)).alias("_last"),
     )
+
+
+def offsets_from_stats(stats: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Step 2: rows before each bucket, rows of the key, and the adjacent edge rows."""
+    nonempty = stats.where(F.col("_n") > 0)
     w = Window.partitionBy(*keys).orderBy(BUCKET)
-    return stats.select(
+    return nonempty.select(
         *keys,
         BUCKET,
         "_n",
@@ -69,6 +74,10 @@ def bucket_offsets(local: DataFrame, keys: Sequence[str], order: str, values: Se
     )
 
 
+def bucket_offsets(local: DataFrame, keys: Sequence[str], order: str, values: Sequence[str]) -> DataFrame:
+    return offsets_from_stats(bucket_stats(local, keys, order, values), keys)
+
+
 def assemble(local: DataFrame, offsets: DataFrame, keys: Sequence[str], values: Sequence[str], index: str = "idx") -> DataFrame:
     """Step 3: global index, neighbours and flags for the first and last rows."""
     joined = local.join(offsets, [*keys, BUCKET], "inner")

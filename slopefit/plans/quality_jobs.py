@@ -108,7 +108,7 @@ def file_time_span(spark: SparkSession, tables_dir: str) -> DataFrame:
         "last_ts",
         "rows",
         span.alias("span_ms"),
-        F.when(span != 0, F.col("rows") / (span / F.lit(3600000.0))).alias("rows_per_hour"),
+        F.when(span != 0, F.try_divide(F.col("rows").cast("double"), span / F.lit(3600000.0))).alias("rows_per_hour"),
     )
 
 

@@ -31,9 +31,12 @@ def dedupe_requests(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(path)
 
 
-def parsed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Register and evaluate requests with their body decoded into ``q``."""
-    reqs = distinct_requests(spark, tables_dir).where(F.col("route").isin(ANSWERED))
+def parsed_requests(spark: SparkSession, tables_dir: str, reqs: DataFrame | None = None) -> DataFrame:
+    """Register and evaluate requests with their body decoded into ``q``.
+
+    ``reqs`` defaults to the whole deduplicated log; a stream passes its batch.
+    """
+    reqs = (reqs if reqs is not None else distinct_requests(spark, tables_dir)).where(F.col("route").isin(ANSWERED))
     return reqs.withColumn("q", request_facts(F.col("body")))
 
 
@@ -54,9 +57,9 @@ def parse_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def request_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+def request_rejections(spark: SparkSession, tables_dir: str, reqs: DataFrame | None = None) -> DataFrame:
     """Every register/evaluate request with the first failing check that needs no tick data."""
-    p = parsed_requests(spark, tables_dir)
+    p = parsed_requests(spark, tables_dir, reqs)
     paths = read_table(spark, tables_dir, "tick_files").select(F.col("path").alias("_path")).distinct()
     j = p.join(paths, F.col("q.input_file") == F.col("_path"), "left")
     evaluate = F.col("route") == "/evaluate"
