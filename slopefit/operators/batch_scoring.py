@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from slopefit.functions import formula as fm
 from slopefit.functions.columns import is_finite
 from slopefit.operators.slopes import observed_slope
+from slopefit.shipping import ship_package
 
 TASK_KEYS = ["file_id", "method", "tree"]
 PARTIAL_SCHEMA = "file_id long, method string, tree string, n_rows long, n_finite long, sum_error double, sum_finite double"
@@ -110,6 +111,7 @@ def score_tasks(series: DataFrame, tasks: DataFrame, block_rows: int = 8192, chu
         "file_id", "chunk", "tasks", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_last_block"))).alias("block")
     )
     work = spread.join(blocks, ["file_id", "block"]).drop("chunk", "block")
+    ship_package(series.sparkSession)
     partial = work.mapInPandas(_evaluate, PARTIAL_SCHEMA)
     sums = partial.groupBy(*TASK_KEYS).agg(
         F.sum("n_rows").alias("n_rows"),

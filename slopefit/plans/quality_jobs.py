@@ -14,6 +14,37 @@ from slopefit.sources.lines import distinct_lines
 REASONS = ["blank", "short", "bad_time", "bad_number"]
 
 
+
+# One row per distinct line with its copy count, as plain SQL.
+DEDUPE_REDELIVERED_LINES_SQL = """
+SELECT file_id, line_no, any_value(value) AS value, min(landed_at) AS landed_at, count(*) AS copies
+FROM tick_lines
+GROUP BY file_id, line_no
+"""
+
+# Field counts of data lines per file, as plain SQL.
+FILE_WIDTH_PROFILE_SQL = """
+SELECT file_id,
+       CAST(len(string_split(regexp_replace(value, ',+$', ''), ',')) AS INTEGER) AS n_fields,
+       count(*) AS lines,
+       min(line_no) AS first_line_no
+FROM (SELECT DISTINCT file_id, line_no, value FROM tick_lines WHERE NOT starts_with(value, '#'))
+GROUP BY ALL
+"""
+
+# Lines that landed after a later line of their file, as plain SQL.
+LATE_LANDED_LINES_SQL = """
+SELECT file_id, line_no, landed_at, (epoch_us(landed_at) - epoch_us(ahead)) // 1000 AS lag_ms
+FROM (
+  SELECT file_id, line_no, landed_at,
+         min(landed_at) OVER (PARTITION BY file_id ORDER BY line_no
+                              ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS ahead
+  FROM (SELECT file_id, line_no, min(landed_at) AS landed_at FROM tick_lines GROUP BY ALL)
+)
+WHERE landed_at > ahead
+"""
+
+
 def line_quality_counts(classified: DataFrame, tick_lines: DataFrame) -> DataFrame:
     """Per file: distinct lines by kind, and extra copies (rows minus distinct lines)."""
     per_file = classified.groupBy("file_id").agg(

@@ -7,10 +7,31 @@ from pyspark.sql import functions as F
 
 from slopefit.functions.udfs import request_facts
 from slopefit.session import read_table, shared_dir, table_dir, write_partitioned
+from slopefit.shipping import ship_package
 
 ANSWERED = ["/register", "/evaluate"]
 
 
+
+# Daily requests per route, as plain SQL.
+REQUEST_VOLUME_BY_DAY_SQL = """
+SELECT CAST(received_at AS DATE) AS day, route,
+       count(DISTINCT request_id) AS requests,
+       count(DISTINCT client) AS clients,
+       count(*) AS log_rows
+FROM api_requests
+GROUP BY ALL
+"""
+
+# The request log without duplicate entries, as plain SQL.
+DEDUPE_REQUESTS_SQL = """
+SELECT request_id, any_value(received_at) AS received_at, any_value(route) AS route,
+       any_value(body) AS body, any_value(client) AS client, count(*) AS copies
+FROM api_requests
+GROUP BY request_id
+"""
+
+
 def distinct_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per request_id with the number of log rows that carried it."""
     log = read_table(spark, tables_dir, "api_requests")
@@ -36,6 +57,7 @@ def parsed_requests(spark: SparkSession, tables_dir: str, reqs: DataFrame | None
 
     ``reqs`` defaults to the whole deduplicated log; a stream passes its batch.
     """
+    ship_package(spark)
     reqs = (reqs if reqs is not None else distinct_requests(spark, tables_dir)).where(F.col("route").isin(ANSWERED))
     return reqs.withColumn("q", request_facts(F.col("body")))
 

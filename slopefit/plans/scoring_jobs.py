@@ -18,6 +18,15 @@ from slopefit.session import read_table, table_dir, write_partitioned
 PAIR = [(0, 1)]
 
 
+
+# Position of every order by date (nulls first), then key, as plain SQL.
+ORDER_ROW_INDEX_SQL = """
+SELECT o_orderkey,
+       row_number() OVER (ORDER BY o_orderdate ASC NULLS FIRST, o_orderkey ASC) - 1 AS row_idx
+FROM orders
+"""
+
+
 def _tree(tree: Any) -> tuple:
     return fm.parse_formula(tree, max_var=fm.MAX_SERIES_VAR)
 

@@ -32,6 +32,22 @@ RICH_FORMULA = (
 )
 
 
+
+# Distinct non-comment lines, as plain SQL over the raw line table.
+DROP_COMMENTS_SQL = """
+SELECT DISTINCT file_id, line_no, value
+FROM tick_lines
+WHERE NOT starts_with(value, '#')
+"""
+
+# Dense position of each non-comment line in its file, as plain SQL.
+WITH_ROW_INDEX_SQL = """
+SELECT file_id, line_no,
+       row_number() OVER (PARTITION BY file_id ORDER BY line_no) - 1 AS row_idx
+FROM (SELECT DISTINCT file_id, line_no, value FROM tick_lines WHERE NOT starts_with(value, '#'))
+"""
+
+
 def ingest_tick_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None, span: int = DEFAULT_SPAN) -> DataFrame:
     """Parse every file's lines into the series table and the quarantine table.
 
