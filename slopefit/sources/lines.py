@@ -20,14 +20,12 @@ from slopefit.sources import ticks
 def distinct_lines(lines: DataFrame, span: int = DEFAULT_SPAN) -> DataFrame:
     """One row per line with ``copies``; carries the bucket column, partitioned on it."""
     bucketed = with_bucket(lines.select("file_id", "line_no", "value", "landed_at"), "line_no", span)
+    # Copies of a line agree on its value, so grouping by the value as well
+    # keeps one group per line and lets Spark use a hash aggregate.
     return (
         bucketed.repartition("file_id", BUCKET)
-        .groupBy("file_id", BUCKET, "line_no")
-        .agg(
-            F.any_value("value").alias("value"),
-            F.min("landed_at").alias("landed_at"),
-            F.count(F.lit(1)).alias("copies"),
-        )
+        .groupBy("file_id", BUCKET, "line_no", "value")
+        .agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("copies"))
     )
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from slopefit.functions.formula import PLAIN_DECIMAL
 
 # Characters Java's String.trim removes: everything up to and including U+0020.
-_EDGE_SPACE = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CHARS = "".join(chr(i) for i in range(0x21))
 _BLANK = r"^[\x00-\x20,]*$"
 _STAMP = r"^[0-9]{8} [0-9]{9}$"
 
@@ -40,7 +40,7 @@ LAYOUT_WIDTH = {"bid_ask_vol": 3, "bid_ask": 2, "mid_vol": 2, "bid": 1}
 
 
 def trim_space(c: Column) -> Column:
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.trim(c, F.lit(_EDGE_CHARS))
 
 
 def is_comment(value: Column) -> Column:
@@ -49,7 +49,7 @@ def is_comment(value: Column) -> Column:
 
 def split_fields(value: Column) -> Column:
     """Fields after trailing commas are removed; an empty line has one field."""
-    return F.split(F.regexp_replace(value, ",+$", ""), ",", -1)
+    return F.split(F.rtrim(value, F.lit(",")), ",", -1)
 
 
 def layout_width(layout: Column) -> Column:
@@ -98,20 +98,23 @@ def parse_line_fields(df: DataFrame, value: str = "value", zone: str = "source_t
     ``v_1..v_3`` (the first value fields as doubles where they are plain).
     """
     v = F.col(value)
-    fields = split_fields(v)
-    rest = F.transform(F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0))), trim_space)
-    local_ts = local_stamp(trim_space(fields.getItem(0)))
-    out = df.select(
+    with_fields = df.withColumn("_fields", split_fields(v))
+    fields = F.col("_fields")
+    rest = F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0)))
+    values = [trim_space(F.get(fields, j)).alias(f"_text_{j}") for j in range(1, VALUE_COLUMNS + 1)]
+    out = with_fields.select(
         "*",
         is_comment(v).alias("is_comment"),
         v.rlike(_BLANK).alias("is_blank"),
         F.size(fields).alias("n_fields"),
-        local_ts.alias("local_ts"),
-        F.array_position(F.transform(rest, lambda f: ~f.rlike(PLAIN_DECIMAL)), True).cast("int").alias("first_bad"),
-        *[
-            F.when(F.get(rest, j - 1).rlike(PLAIN_DECIMAL), F.get(rest, j - 1).cast("double")).alias(f"v_{j}")
-            for j in range(1, VALUE_COLUMNS + 1)
-        ],
+        local_stamp(trim_space(fields.getItem(0))).alias("local_ts"),
+        F.array_position(F.transform(rest, lambda f: ~trim_space(f).rlike(PLAIN_DECIMAL)), True).cast("int").alias("first_bad"),
+        *values,
+    )
+    texts = [f"_text_{j}" for j in range(1, VALUE_COLUMNS + 1)]
+    out = out.select(
+        *[c for c in out.columns if c != "_fields" and c not in texts],
+        *[F.when(F.col(t).rlike(PLAIN_DECIMAL), F.col(t).cast("double")).alias(f"v_{j}") for j, t in enumerate(texts, 1)],
     )
     return out.withColumn("epoch_ms", epoch_millis(F.col("local_ts"), F.col(zone)))
 
