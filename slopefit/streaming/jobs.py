@@ -25,9 +25,8 @@ from slopefit.session import read_table, shared_dir, table_dir, write_partitione
 from slopefit.streaming.tick_state import PARTS, TickStreamState
 
 
-def _source(spark: SparkSession, path: str, max_files: int | None):
+def _source(spark: SparkSession, path: str, max_files: int | None, schema):
     """A Parquet file stream over a folder, or over one file through a name filter."""
-    schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -73,7 +72,8 @@ def run_tick_ingest(
         if on_batch is not None:
             on_batch(state, touched, batch_id)
 
-    _run(_source(spark, src, max_files), handle, f"{base}/checkpoint")
+    schema = read_table(spark, tables_dir, "tick_lines").schema
+    _run(_source(spark, src, max_files, schema), handle, f"{base}/checkpoint")
     return state
 
 
@@ -190,5 +190,5 @@ def stream_evaluate_requests(spark: SparkSession, tables_dir: str, state_dir: st
         answers = replay_outcomes(spark, tables_dir, reqs, loaded).where(F.col("route").isin(ANSWERED)).select(*columns)
         answers.write.mode("append").parquet(results)
 
-    _run(_source(spark, src, None), handle, f"{base}/checkpoint")
+    _run(_source(spark, src, None, read_table(spark, tables_dir, "api_requests").schema), handle, f"{base}/checkpoint")
     return spark.read.parquet(results).select(*columns)
