@@ -150,10 +150,19 @@ def _single_series_scores(series: DataFrame, node: tuple, methods: list[str], pa
 
 
 def events_series(spark: SparkSession, tables_dir: str, span: int = DEFAULT_SPAN) -> DataFrame:
-    """The shared events table as one series: var_0 epoch ms of ts (as UTC), var_1 value."""
-    ev = read_table(spark, tables_dir, "events").select(
+    """The shared events table as one series: var_0 epoch ms of ts (as UTC), var_1 value.
+
+    One row per event_id: when an id is logged more than once, the row with
+    the earliest ts (then the smallest value) is kept, so the order is total.
+    A null ts or value becomes NaN.
+    """
+    events = read_table(spark, tables_dir, "events")
+    first = F.min_by(F.struct("ts", "value"), F.struct("ts", "value"))
+    one = events.groupBy("event_id").agg(first.alias("_e")).select("event_id", "_e.ts", "_e.value")
+    epoch = F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts").cast("timestamp_ntz"))
+    ev = one.select(
         "event_id",
-        F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts").cast("timestamp_ntz")).cast("double").alias("var_0"),
+        F.coalesce(epoch.cast("double"), F.lit(float("nan"))).alias("var_0"),
         F.coalesce(F.col("value").cast("double"), F.lit(float("nan"))).alias("var_1"),
     )
     s = sequence_neighbours(ev, [], "event_id", ["var_0", "var_1"], span=span, index="row_idx")
