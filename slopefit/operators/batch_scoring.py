@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from slopefit.functions import formula as fm
 from slopefit.functions.columns import is_finite
 from slopefit.operators.slopes import observed_slope
+from slopefit.session import shared_dir
 from slopefit.shipping import ship_package
 
 TASK_KEYS = ["file_id", "method", "tree"]
@@ -55,8 +56,71 @@ def _field(name: str):
     return lambda r: r[name]
 
 
+class _Program:
+    """Formulas of one task compiled into a shared list of operations.
+
+    Every distinct subtree (by operator and operand ids) becomes one
+    operation, so subtrees shared between a formula, its derivatives and
+    other formulas are evaluated once per block.
+    """
+
+    def __init__(self) -> None:
+        self.index: dict[tuple, int] = {}
+        self.ops: list[tuple] = []
+
+    def add(self, node: tuple, seen: dict[int, int] | None = None) -> int:
+        seen = {} if seen is None else seen
+        hit = seen.get(id(node))
+        if hit is not None:
+            return hit
+        kind = node[0]
+        if kind == "var":
+            key = ("var", node[1])
+        elif kind == "const":
+            key = ("const", node[1])
+        else:
+            key = (kind, tuple(self.add(c, seen) for c in node[1]))
+        op = self.index.get(key)
+        if op is None:
+            op = len(self.ops)
+            self.ops.append(key)
+            self.index[key] = op
+        seen[id(node)] = op
+        return op
+
+    def evaluate(self, op: int, cols: dict[int, np.ndarray], n: int, cache: list) -> np.ndarray:
+        hit = cache[op]
+        if hit is not None:
+            return hit
+        kind, arg = self.ops[op]
+        if kind == "var":
+            out = cols[arg]
+        elif kind == "const":
+            out = np.full(n, arg, dtype=np.float64)
+        else:
+            vals = [self.evaluate(c, cols, n, cache) for c in arg]
+            out = _apply(kind, vals, n)
+        cache[op] = out
+        return out
+
+
+def _apply(kind: str, vals: list[np.ndarray], n: int) -> np.ndarray:
+    if kind == "plus":
+        out = np.zeros(n)
+        for v in vals:
+            out = out + v
+        return out
+    if kind in ("minus", "mul", "div"):
+        out = vals[0]
+        for v in vals[1:]:
+            out = out - v if kind == "minus" else out * v if kind == "mul" else out / v
+        return out
+    return {"sin": np.sin, "cos": np.cos, "tan": np.tan, "exp": np.exp}[kind](vals[0])
+
+
 def _evaluate(batches):
-    parsed: dict[str, tuple] = {}
+    program = _Program()
+    compiled: dict[str, tuple[int, int]] = {}
     for pdf in batches:
         out = []
         for row in pdf.itertuples(index=False):
@@ -66,40 +130,35 @@ def _evaluate(batches):
                 "backward": (np.asarray(row.ob, dtype=np.float64), np.asarray(row.hb, dtype=bool)),
                 "central": (np.asarray(row.oc, dtype=np.float64), np.asarray(row.hc, dtype=bool)),
             }
-            memo: dict = {}
             for task in row.tasks:
                 tree = task["tree"]
-                if tree not in parsed:
+                if tree not in compiled:
                     node = fm.parse_formula(tree, max_var=None)
-                    parsed[tree] = (fm.derivative(node, 0), fm.derivative(node, 1))
-                d0, d1 = parsed[tree]
-                obs, has = observed[task["method"]]
-                with np.errstate(all="ignore"):
-                    model = fm.evaluate_numpy(d1, cols, n, memo) / fm.evaluate_numpy(d0, cols, n, memo)
+                    compiled[tree] = (program.add(fm.derivative(node, 0)), program.add(fm.derivative(node, 1)))
+            cache: list = [None] * len(program.ops)
+            with np.errstate(all="ignore"):
+                for task in row.tasks:
+                    tree = task["tree"]
+                    d0, d1 = compiled[tree]
+                    obs, has = observed[task["method"]]
+                    model = program.evaluate(d1, cols, n, cache) / program.evaluate(d0, cols, n, cache)
                     err = np.log(np.abs(obs[has] - model[has]) + 1.0)
-                finite = np.isfinite(err)
-                out.append(
-                    (
-                        row.file_id,
-                        task["method"],
-                        tree,
-                        int(has.sum()),
-                        int(finite.sum()),
-                        float(err.sum()),
-                        float(err[finite].sum()),
-                    )
-                )
+                    finite = np.isfinite(err)
+                    out.append((row.file_id, task["method"], tree, int(has.sum()), int(finite.sum()), float(err.sum()), float(err[finite].sum())))
         yield pd.DataFrame(out, columns=["file_id", "method", "tree", "n_rows", "n_finite", "sum_error", "sum_finite"])
 
 
-def score_tasks(series: DataFrame, tasks: DataFrame, block_rows: int = 8192, chunk_tasks: int = 256) -> DataFrame:
+def score_tasks(series: DataFrame, tasks: DataFrame, block_rows: int = 32768, chunk_tasks: int = 512) -> DataFrame:
     """Scores of distinct ``(file_id, method, tree)`` tasks on ``series``.
 
     ``series`` needs ``file_id``, ``row_idx``, ``var_0..var_3`` and the neighbour
     columns; ``tree`` holds canonical formula JSON whose variables exist in
     the task's file. Tasks whose file has no rows get ``n_rows`` 0.
     """
-    tasks = tasks.select(*TASK_KEYS).distinct()
+    # The task list feeds three branches; writing it once keeps the formula
+    # decoding upstream of it from running three times.
+    shared_dir(series.sparkSession)
+    tasks = tasks.select(*TASK_KEYS).distinct().checkpoint(eager=True)
     blocks = series_blocks(series, block_rows)
     file_blocks = blocks.groupBy("file_id").agg(F.max("block").alias("_last_block"))
     per_file = tasks.groupBy("file_id").agg(F.count(F.lit(1)).alias("_n"))
