@@ -59,23 +59,58 @@ def bucket_stats(local: DataFrame, keys: Sequence[str], order: str, values: Sequ
     )
 
 
-def offsets_from_stats(stats: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Step 2: rows before each bucket, rows of the key, and the adjacent edge rows."""
-    nonempty = stats.where(F.col("_n") > 0)
-    w = Window.partitionBy(*keys).orderBy(BUCKET)
-    return nonempty.select(
+DEFAULT_FAN = 4096
+
+
+def offsets_from_stats(stats: DataFrame, keys: Sequence[str], fan: int = DEFAULT_FAN) -> DataFrame:
+    """Step 2: rows before each bucket, rows of the key, and the adjacent edge rows.
+
+    The bucket table itself grows with a key's size, so its running sums are
+    taken in two levels: inside groups of ``fan`` consecutive buckets, then
+    over the groups, of which a key has only ``buckets / fan``.
+    """
+    keys = list(keys)
+    nonempty = stats.where(F.col("_n") > 0).withColumn("_group", F.floor(F.col(BUCKET) / F.lit(fan)).cast("long"))
+    w_in = Window.partitionBy(*keys, "_group").orderBy(BUCKET)
+    inner = nonempty.select(
+        *keys,
+        "_group",
+        BUCKET,
+        "_n",
+        F.coalesce(F.sum("_n").over(w_in.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_in_off"),
+        F.lag("_last").over(w_in).alias("_in_prev"),
+        F.lead("_first").over(w_in).alias("_in_next"),
+    )
+    groups = nonempty.groupBy(*keys, "_group").agg(
+        F.sum("_n").alias("_gn"),
+        F.min_by("_first", F.col(BUCKET)).alias("_gfirst"),
+        F.max_by("_last", F.col(BUCKET)).alias("_glast"),
+    )
+    w_out = Window.partitionBy(*keys).orderBy("_group")
+    outer = groups.select(
+        *keys,
+        "_group",
+        F.coalesce(F.sum("_gn").over(w_out.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_g_off"),
+        F.sum("_gn").over(Window.partitionBy(*keys)).alias("_total"),
+        F.lag("_glast").over(w_out).alias("_g_prev"),
+        F.lead("_gfirst").over(w_out).alias("_g_next"),
+    )
+    joined = inner.join(outer, [*keys, "_group"], "inner")
+    # Edge rows are structs of a non-empty bucket, so a null means "no bucket
+    # before (after) this one inside the group" and the group's neighbour applies.
+    return joined.select(
         *keys,
         BUCKET,
         "_n",
-        F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.sum("_n").over(Window.partitionBy(*keys)).alias("_total"),
-        F.lag("_last").over(w).alias("_prev_edge"),
-        F.lead("_first").over(w).alias("_next_edge"),
+        (F.col("_g_off") + F.col("_in_off")).alias("_off"),
+        "_total",
+        F.coalesce(F.col("_in_prev"), F.col("_g_prev")).alias("_prev_edge"),
+        F.coalesce(F.col("_in_next"), F.col("_g_next")).alias("_next_edge"),
     )
 
 
-def bucket_offsets(local: DataFrame, keys: Sequence[str], order: str, values: Sequence[str]) -> DataFrame:
-    return offsets_from_stats(bucket_stats(local, keys, order, values), keys)
+def bucket_offsets(local: DataFrame, keys: Sequence[str], order: str, values: Sequence[str], fan: int = DEFAULT_FAN) -> DataFrame:
+    return offsets_from_stats(bucket_stats(local, keys, order, values), keys, fan)
 
 
 def assemble(local: DataFrame, offsets: DataFrame, keys: Sequence[str], values: Sequence[str], index: str = "idx") -> DataFrame:
@@ -106,6 +141,7 @@ def sequence_neighbours(
     index: str = "idx",
     bucketed: bool = False,
     materialize: bool = True,
+    fan: int = DEFAULT_FAN,
 ) -> DataFrame:
     """Dense 0-based ``index`` per key in ``order``, plus ``prev_*``/``next_*`` of ``values``.
 
@@ -123,7 +159,7 @@ def sequence_neighbours(
         # keeps its hash partitioning, so the join in step 3 moves only the
         # bucket table. Lost cache blocks are recomputed from lineage.
         local = local.persist(StorageLevel.MEMORY_AND_DISK)
-    offsets = bucket_offsets(local, keys, order, values)
+    offsets = bucket_offsets(local, keys, order, values, fan)
     return assemble(local, offsets, keys, values, index)
 
 

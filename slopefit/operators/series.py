@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopefit.operators.sequence import BUCKET, DEFAULT_SPAN, sequence_neighbours
+from slopefit.operators.sequence import BUCKET, DEFAULT_FAN, DEFAULT_SPAN, sequence_neighbours
 from slopefit.sources import ticks
 from slopefit.sources.lines import attach_file_meta
 
@@ -36,9 +36,9 @@ def good_rows(classified: DataFrame) -> DataFrame:
     return rows.select("file_id", BUCKET, "line_no", "width", "source_tz", "local_ts", *ticks.series_values(F.col("width")))
 
 
-def with_neighbours(rows: DataFrame, span: int = DEFAULT_SPAN) -> DataFrame:
+def with_neighbours(rows: DataFrame, span: int = DEFAULT_SPAN, fan: int = DEFAULT_FAN) -> DataFrame:
     """Rows already bucketed on ``line_no`` get ``row_idx`` and ``prev_*``/``next_*``."""
-    return sequence_neighbours(rows, ["file_id"], "line_no", SERIES_VALUES, span=span, index="row_idx", bucketed=True)
+    return sequence_neighbours(rows, ["file_id"], "line_no", SERIES_VALUES, span=span, index="row_idx", bucketed=True, fan=fan)
 
 
 def quarantine(classified: DataFrame) -> DataFrame:

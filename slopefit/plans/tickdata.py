@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopefit.operators import series as sr
-from slopefit.operators.sequence import BUCKET, DEFAULT_SPAN
+from slopefit.operators.sequence import BUCKET, DEFAULT_FAN, DEFAULT_SPAN
 from slopefit.session import read_table
 from slopefit.sources.lines import parsed_lines
 
@@ -26,11 +26,12 @@ DEFAULT_FORMULA = '{"function": "mul", "operands": [{"function": "var_0"}, {"fun
 class TickData:
     """Lazily built plans over ``tick_lines`` and ``tick_files`` in ``tables_dir``."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, span: int = DEFAULT_SPAN, file_id: int | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, span: int = DEFAULT_SPAN, file_id: int | None = None, fan: int = DEFAULT_FAN):
         self.spark = spark
         self.tables_dir = tables_dir
         self.span = span
         self.file_id = file_id
+        self.fan = fan
 
     def _only_file(self, df: DataFrame) -> DataFrame:
         """Restrict to one file; the filter reaches the Parquet scan."""
@@ -58,7 +59,7 @@ class TickData:
     @cached_property
     def series(self) -> DataFrame:
         """Cleaned series with ``row_idx``, ``width`` and neighbour columns."""
-        return sr.with_neighbours(sr.good_rows(self.classified), self.span)
+        return sr.with_neighbours(sr.good_rows(self.classified), self.span, self.fan)
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -67,7 +68,7 @@ class TickData:
     def strict(self, zone: str | None = None) -> tuple[DataFrame, DataFrame]:
         """Strict series with neighbours and the per-file strict table."""
         rows, files = sr.strict_rows(self.parsed, zone)
-        return sr.with_neighbours(rows, self.span), files
+        return sr.with_neighbours(rows, self.span, self.fan), files
 
     @cached_property
     def widths(self) -> DataFrame:
@@ -80,7 +81,7 @@ class TickData:
         return (df if df is not None else self.series).select(*sr.SERIES_COLUMNS)
 
     def for_file(self, file_id: int) -> "TickData":
-        return TickData(self.spark, self.tables_dir, self.span, file_id)
+        return TickData(self.spark, self.tables_dir, self.span, file_id, self.fan)
 
     def file_id_for_path(self, path: str) -> int:
         """Smallest file_id with exactly this path; raises when none has it."""

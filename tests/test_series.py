@@ -96,8 +96,8 @@ def _brute_force(lines: pd.DataFrame) -> pd.DataFrame:
     return lines
 
 
-@pytest.mark.parametrize("span", [1, 2, 3, 7, 1 << 16])
-def test_row_index_and_neighbours_do_not_depend_on_span(spark, tmp_path, span):
+@pytest.mark.parametrize("span,fan", [(1, 2), (2, 3), (3, 4096), (7, 2), (1 << 16, 4096)])
+def test_row_index_and_neighbours_do_not_depend_on_span(spark, tmp_path, span, fan):
     import random
 
     rng = random.Random(span)
@@ -116,7 +116,7 @@ def test_row_index_and_neighbours_do_not_depend_on_span(spark, tmp_path, span):
         tick_lines=(rows, TICK_LINES_SCHEMA),
     )
     expected = _brute_force(pd.DataFrame(values, columns=["file_id", "line_no", "v"]))
-    series = TickData(spark, folder, span=span).series.repartition(5)
+    series = TickData(spark, folder, span=span, fan=fan).series.repartition(5)
     got = series.select("file_id", "line_no", "row_idx", "prev_var_1", "next_var_1").toPandas().sort_values(["file_id", "line_no"])
     assert got.row_idx.tolist() == expected.row_idx.tolist()
     assert got.prev_var_1.fillna(-1).tolist() == expected.prev_v.fillna(-1).tolist()
