@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from slopefit.operators import series as sr
 from slopefit.operators.sequence import BUCKET, DEFAULT_FAN, DEFAULT_SPAN
@@ -50,7 +51,15 @@ class TickData:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return parsed_lines(self.tick_lines, self.tick_files, self.span)
+        """Distinct, parsed lines, persisted because most plans read them in several branches.
+
+        Without it, every branch (first-line widths, per-file facts, bucket
+        lists, neighbours) would rerun the copy-collapsing shuffle and the
+        regular-expression parse. The cached plan keeps its hash partitioning
+        on ``(file_id, bucket)``; blocks lost with an executor are recomputed
+        from the Parquet lineage.
+        """
+        return parsed_lines(self.tick_lines, self.tick_files, self.span).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def classified(self) -> DataFrame:

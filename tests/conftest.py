@@ -36,6 +36,13 @@ def spark():
     yield session
 
 
+@pytest.fixture(scope="module", autouse=True)
+def _clear_cache_after_module(spark):
+    """Jobs persist the parsed lines they share; drop them so plans do not pile up across modules."""
+    yield
+    spark.catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
