@@ -26,7 +26,11 @@ from pyspark.sql import functions as F
 
 from pyspark.storagelevel import StorageLevel
 
+# Rows per bucket. The bucket table has one row per span rows of a key.
 DEFAULT_SPAN = 1 << 16
+# A series without keys is spread over tasks by its buckets alone, so it
+# takes a smaller span; its bucket table stays near 1/8192 of the rows.
+KEYLESS_SPAN = 1 << 13
 
 BUCKET = "_bucket"
 

@@ -11,7 +11,7 @@ from pyspark.storagelevel import StorageLevel
 from slopefit.functions import formula as fm
 from slopefit.operators import scoring as sc
 from slopefit.operators import slopes as sl
-from slopefit.operators.sequence import BUCKET, DEFAULT_SPAN, sequence_neighbours
+from slopefit.operators.sequence import BUCKET, DEFAULT_SPAN, KEYLESS_SPAN, sequence_neighbours
 from slopefit.plans.tickdata import DEFAULT_FORMULA, TickData
 from slopefit.session import read_table, table_dir, write_partitioned
 
@@ -149,7 +149,7 @@ def _single_series_scores(series: DataFrame, node: tuple, methods: list[str], pa
     return out
 
 
-def events_series(spark: SparkSession, tables_dir: str, span: int = DEFAULT_SPAN) -> DataFrame:
+def events_series(spark: SparkSession, tables_dir: str, span: int = KEYLESS_SPAN) -> DataFrame:
     """The shared events table as one series: var_0 epoch ms of ts (as UTC), var_1 value.
 
     One row per event_id: when an id is logged more than once, the row with
@@ -176,7 +176,7 @@ def score_events_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("method", "x_var", "y_var", *sc.SCORE_COLUMNS)
 
 
-def embedding_series(spark: SparkSession, tables_dir: str, span: int = DEFAULT_SPAN) -> DataFrame:
+def embedding_series(spark: SparkSession, tables_dir: str, span: int = KEYLESS_SPAN) -> DataFrame:
     """The shared embeddings table as a series of its first three elements."""
     emb = read_table(spark, tables_dir, "embeddings")
     cols = [F.coalesce(F.get(F.col("embedding"), j).cast("double"), F.lit(float("nan"))).alias(f"var_{j}") for j in range(3)]
