@@ -11,6 +11,7 @@ from pyspark.storagelevel import StorageLevel
 from slopefit.functions import formula as fm
 from slopefit.operators import scoring as sc
 from slopefit.operators import slopes as sl
+from slopefit.operators.frames import score_frame
 from slopefit.operators.sequence import BUCKET, DEFAULT_SPAN, KEYLESS_SPAN, sequence_neighbours
 from slopefit.plans.tickdata import DEFAULT_FORMULA, TickData
 from slopefit.session import read_table, table_dir, write_partitioned
@@ -156,17 +157,27 @@ def events_series(spark: SparkSession, tables_dir: str, span: int = KEYLESS_SPAN
     the earliest ts (then the smallest value) is kept, so the order is total.
     A null ts or value becomes NaN.
     """
+    ev = event_values(spark, tables_dir).drop("event_type")
+    s = sequence_neighbours(ev, [], "event_id", ["var_0", "var_1"], span=span, index="row_idx")
+    return s.withColumn("width", F.lit(1))
+
+
+def event_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per event_id: ``event_type``, ``var_0`` (epoch ms of ts as UTC) and ``var_1`` (value).
+
+    A repeated id keeps the row with the earliest ts, then the smallest value;
+    a null ts or value becomes NaN.
+    """
     events = read_table(spark, tables_dir, "events")
-    first = F.min_by(F.struct("ts", "value"), F.struct("ts", "value"))
-    one = events.groupBy("event_id").agg(first.alias("_e")).select("event_id", "_e.ts", "_e.value")
+    first = F.min_by(F.struct("ts", "value", "event_type"), F.struct("ts", "value", "event_type"))
+    one = events.groupBy("event_id").agg(first.alias("_e")).select("event_id", "_e.ts", "_e.value", "_e.event_type")
     epoch = F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts").cast("timestamp_ntz"))
-    ev = one.select(
+    return one.select(
         "event_id",
+        "event_type",
         F.coalesce(epoch.cast("double"), F.lit(float("nan"))).alias("var_0"),
         F.coalesce(F.col("value").cast("double"), F.lit(float("nan"))).alias("var_1"),
     )
-    s = sequence_neighbours(ev, [], "event_id", ["var_0", "var_1"], span=span, index="row_idx")
-    return s.withColumn("width", F.lit(1))
 
 
 def score_events_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,6 +187,23 @@ def score_events_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("method", "x_var", "y_var", *sc.SCORE_COLUMNS)
 
 
+def score_events_per_type(spark: SparkSession, tables_dir: str, tree: Any = DEFAULT_FORMULA) -> DataFrame:
+    """A formula scored on each event type's own series (ordered by event_id), with both slope methods.
+
+    Each type is a key of :func:`score_frame`, so a type holding most events
+    is still spread over buckets; a null type is scored as its own group.
+    """
+    values = event_values(spark, tables_dir)
+    parts = [
+        score_frame(values, tree, "event_id", method, PAIR, ["event_type"], span=KEYLESS_SPAN).withColumn("method", F.lit(method))
+        for method in sl.METHODS
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("event_type", "method", *sc.SCORE_COLUMNS)
+
+
 def embedding_series(spark: SparkSession, tables_dir: str, span: int = KEYLESS_SPAN) -> DataFrame:
     """The shared embeddings table as a series of its first three elements."""
     emb = read_table(spark, tables_dir, "embeddings")

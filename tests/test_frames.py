@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 
 from slopefit.functions import formula as fm
 from slopefit.operators.frames import frame_width, score_frame
+from conftest import write_tables
 
 FORMULA = {
     "function": "plus",
@@ -112,3 +114,65 @@ def test_score_frame_checks_its_arguments(spark):
         score_frame(df, {"function": "var_0"}, "pos", method="forward")
     with pytest.raises(ValueError):
         score_frame(df.withColumn("pos", df["pos"].cast("double")), {"function": "var_0"}, "pos")
+
+
+def _events_expected(events, method):
+    """Brute-force per-type scores of var_0 * var_1 (model slope var_0 / var_1)."""
+    first = {}
+    for e in sorted(events, key=lambda e: (e[0], e[1])):
+        first.setdefault(e[0], e)
+    out = {}
+    for etype in {e[3] for e in first.values()}:
+        rows = sorted((e for e in first.values() if e[3] == etype), key=lambda e: e[0])
+        x = np.array([(e[1] - T0).total_seconds() * 1000.0 for e in rows])
+        y = np.array([np.nan if e[4] is None else e[4] for e in rows])
+        n = len(rows)
+        with np.errstate(all="ignore"):
+            model = x / y
+            idx = np.arange(1, n) if method == "backward" else np.arange(1, n - 1)
+            if method == "backward":
+                obs = (x[idx - 1] - x[idx]) / (y[idx - 1] - y[idx])
+            else:
+                obs = (x[idx - 1] - x[idx + 1]) / (y[idx - 1] - y[idx + 1])
+            err = np.log(np.abs(obs - model[idx]) + 1.0)
+        if len(err) == 0:
+            out[etype] = (0, 0, None, None)
+            continue
+        finite = err[np.isfinite(err)]
+        mean = -float(np.mean(err))
+        out[etype] = (len(err), len(finite), mean if math.isfinite(mean) else fm.FLOOR_SCORE, -float(np.mean(finite)) if len(finite) else None)
+    return out
+
+
+T0 = dt.datetime(1970, 1, 1)
+
+
+def test_score_events_per_type_matches_brute_force(spark, tmp_path):
+    from slopefit.plans.scoring_jobs import score_events_per_type
+
+    base = dt.datetime(2030, 5, 1, 12, 0, 0)
+    events = [
+        (i, base + dt.timedelta(seconds=7 * i + (i % 3)), 10 + i, "view" if i % 4 else "click", float(1 + (i * 37) % 11)) for i in range(40)
+    ]
+    # Odd rows: id 5 repeated later under another type, a null type, a null value, a one-row type.
+    events += [
+        (5, base + dt.timedelta(days=1), 99, "signup", 3.0),
+        (40, base + dt.timedelta(seconds=400), 1, None, 2.0),
+        (41, base + dt.timedelta(seconds=405), 1, None, 4.5),
+        (42, base + dt.timedelta(seconds=409), 1, None, None),
+        (43, base + dt.timedelta(seconds=415), 1, None, 1.0),
+        (44, base + dt.timedelta(seconds=420), 2, "purchase", 8.0),
+    ]
+    folder = write_tables(
+        spark,
+        tmp_path,
+        events=([(*e, "{}") for e in events], "event_id long, ts timestamp, user_id long, event_type string, value double, props string"),
+    )
+    got = {(r["event_type"], r["method"]): r for r in score_events_per_type(spark, folder).collect()}
+    for method in ["backward", "central"]:
+        expected = _events_expected(events, method)
+        assert {k for k, m in got if m == method} == set(expected)
+        for etype, (n, nf, score, fscore) in expected.items():
+            row = got[(etype, method)]
+            assert (row["n_rows"], row["n_finite"]) == (n, nf), (etype, method)
+            assert _close(row["score"], score) and _close(row["finite_score"], fscore), (etype, method)
