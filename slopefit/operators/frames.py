@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slopefit.functions import formula as fm
-from slopefit.operators.scoring import SCORE_COLUMNS, best_pair, finish_scores, pair_error_stats
+from slopefit.operators.scoring import SCORE_COLUMNS, best_pair, finish_scores, method_pair_error_stats
 from slopefit.operators.sequence import DEFAULT_SPAN, sequence_neighbours
 from slopefit.operators.slopes import check_method, check_pair
 
@@ -57,7 +57,7 @@ def score_frame(
     df: DataFrame,
     formula: Any,
     order: str,
-    method: str = "backward",
+    method: str | Sequence[str] = "backward",
     pairs: Sequence[tuple[int, int]] = ((0, 1),),
     keys: Sequence[str] = (),
     span: int = DEFAULT_SPAN,
@@ -67,9 +67,15 @@ def score_frame(
     ``order`` must be an integer column, unique within a key. Value columns
     are ``var_0`` .. ``var_N``; the formula and the pairs may use only those.
     Returns ``keys..., x_var, y_var, n_rows, n_finite, score, finite_score``.
+    Given a list of methods, all are scored in one pass and the result has a
+    ``method`` column after the keys, with the best pair per key and method.
     """
     node = fm.parse_formula(formula, max_var=None)
-    check_method(method)
+    methods = [method] if isinstance(method, str) else list(method)
+    if not methods:
+        raise ValueError("no slope method given")
+    for m in methods:
+        check_method(m)
     keys = list(keys)
     width = frame_width(df)
     if width < 1:
@@ -94,8 +100,10 @@ def score_frame(
     rows = df.select(*key_cols, F.col(order).cast("long").alias("_order"), *[F.col(v).cast("double").alias(v) for v in values])
 
     series = sequence_neighbours(rows, inner_keys, "_order", values, span=span, index="row_idx").withColumn("width", F.lit(width))
-    stats = pair_error_stats(series, node, method, pairs, inner_keys)
-    pair_structs = F.array(*[F.struct(F.lit(x).alias("x_var"), F.lit(y).alias("y_var")) for x, y in pairs])
+    stats = method_pair_error_stats(series, node, methods, pairs, inner_keys)
+    pair_structs = F.array(
+        *[F.struct(F.lit(m).alias("method"), F.lit(x).alias("x_var"), F.lit(y).alias("y_var")) for m in methods for x, y in pairs]
+    )
     if inner_keys:
         grid = rows.select(*inner_keys).distinct()
     else:
@@ -103,7 +111,8 @@ def score_frame(
         inner_keys = ["_one"]
         stats = stats.withColumn("_one", F.lit(1))
     grid = grid.select(*inner_keys, F.inline(pair_structs))
-    scored = finish_scores(grid.join(stats, [*inner_keys, "x_var", "y_var"], "left"))
-    best = best_pair(scored, inner_keys)
+    scored = finish_scores(grid.join(stats, [*inner_keys, "method", "x_var", "y_var"], "left"))
+    best = best_pair(scored, [*inner_keys, "method"])
     restored = [F.when(~F.col(fl), F.col(v)).alias(k) for k, fl, v in zip(keys, flags, vals)]
-    return best.select(*restored, F.col("x_var").cast("int"), F.col("y_var").cast("int"), *SCORE_COLUMNS)
+    method_col = [] if isinstance(method, str) else ["method"]
+    return best.select(*restored, *method_col, F.col("x_var").cast("int"), F.col("y_var").cast("int"), *SCORE_COLUMNS)

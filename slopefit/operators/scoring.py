@@ -44,19 +44,27 @@ def row_error(observed: Column, model: Column) -> Column:
     return F.log(F.abs(observed - model) + F.lit(1.0))
 
 
-def residual_rows(series: DataFrame, tree: tuple, method: str, pairs: list[tuple[int, int]], keys: list[str]) -> DataFrame:
-    """One row per series row and pair having both slopes: observed, model and error."""
-    check_method(method)
+def method_residual_rows(series: DataFrame, tree: tuple, methods: list[str], pairs: list[tuple[int, int]], keys: list[str]) -> DataFrame:
+    """One row per series row, method and pair having both slopes: observed, model and error.
+
+    All methods come out of one pass over the series: they share the model
+    slope and differ only in which neighbours give the observed slope.
+    """
+    for method in methods:
+        check_method(method)
     used = sorted({v for p in pairs for v in p})
     grad = with_gradient(series, tree, used)
     ok = within_width(tree, F.col("width"))
+    models = {(x, y): F.when(ok & (F.lit(y) <= F.col("width")), ieee_div(F.col(f"d_var_{y}"), F.col(f"d_var_{x}"))) for x, y in pairs}
     structs = [
         F.struct(
+            F.lit(method).alias("method"),
             F.lit(x).alias("x_var"),
             F.lit(y).alias("y_var"),
             observed_slope(method, x, y).alias("observed"),
-            F.when(ok & (F.lit(y) <= F.col("width")), ieee_div(F.col(f"d_var_{y}"), F.col(f"d_var_{x}"))).alias("model"),
+            models[(x, y)].alias("model"),
         )
+        for method in methods
         for x, y in pairs
     ]
     rows = grad.select(*keys, "row_idx", F.inline(F.array(*structs)))
@@ -64,6 +72,11 @@ def residual_rows(series: DataFrame, tree: tuple, method: str, pairs: list[tuple
     return rows.withColumn("error", row_error(F.col("observed"), F.col("model")))
 
 
+def residual_rows(series: DataFrame, tree: tuple, method: str, pairs: list[tuple[int, int]], keys: list[str]) -> DataFrame:
+    """One row per series row and pair having both slopes: observed, model and error."""
+    return method_residual_rows(series, tree, [method], pairs, keys).drop("method")
+
+
 def score_aggregates(error: str = "error") -> list[Column]:
     e = F.col(error)
     return [
@@ -107,6 +120,12 @@ def pair_error_stats(series: DataFrame, tree: tuple, method: str, pairs: list[tu
     return res.groupBy(*keys, "x_var", "y_var").agg(*score_aggregates())
 
 
+def method_pair_error_stats(series: DataFrame, tree: tuple, methods: list[str], pairs: list[tuple[int, int]], keys: list[str]) -> DataFrame:
+    """Like :func:`pair_error_stats` for several methods at once, with a ``method`` column."""
+    res = method_residual_rows(series, tree, methods, pairs, keys)
+    return res.groupBy(*keys, "method", "x_var", "y_var").agg(*score_aggregates())
+
+
 def pair_scores(series: DataFrame, tree: tuple, method: str, pairs: list[tuple[int, int]], keys: list[str]) -> DataFrame:
     """Score rows per key and pair (only pairs with at least one residual row)."""
     return finish_scores(pair_error_stats(series, tree, method, pairs, keys))

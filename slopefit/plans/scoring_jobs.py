@@ -139,15 +139,9 @@ def fit_slope_regression(spark: SparkSession, tables_dir: str, tree: Any = DEFAU
 
 def _single_series_scores(series: DataFrame, node: tuple, methods: list[str], pairs: list[tuple[int, int]]) -> DataFrame:
     spark = series.sparkSession
-    parts = []
-    for method in methods:
-        stats = sc.pair_error_stats(series, node, method, pairs, [])
-        frame = spark.createDataFrame(pairs, "x_var int, y_var int").withColumn("method", F.lit(method))
-        parts.append(sc.finish_scores(frame.join(stats, ["x_var", "y_var"], "left")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    stats = sc.method_pair_error_stats(series, node, methods, pairs, [])
+    frame = spark.createDataFrame([(m, x, y) for m in methods for x, y in pairs], "method string, x_var int, y_var int")
+    return sc.finish_scores(frame.join(stats, ["method", "x_var", "y_var"], "left"))
 
 
 def events_series(spark: SparkSession, tables_dir: str, span: int = KEYLESS_SPAN) -> DataFrame:
@@ -194,13 +188,7 @@ def score_events_per_type(spark: SparkSession, tables_dir: str, tree: Any = DEFA
     is still spread over buckets; a null type is scored as its own group.
     """
     values = event_values(spark, tables_dir)
-    parts = [
-        score_frame(values, tree, "event_id", method, PAIR, ["event_type"], span=KEYLESS_SPAN).withColumn("method", F.lit(method))
-        for method in sl.METHODS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = score_frame(values, tree, "event_id", list(sl.METHODS), PAIR, ["event_type"], span=KEYLESS_SPAN)
     return out.select("event_type", "method", *sc.SCORE_COLUMNS)
 
 

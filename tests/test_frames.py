@@ -176,3 +176,13 @@ def test_score_events_per_type_matches_brute_force(spark, tmp_path):
             row = got[(etype, method)]
             assert (row["n_rows"], row["n_finite"]) == (n, nf), (etype, method)
             assert _close(row["score"], score) and _close(row["finite_score"], fscore), (etype, method)
+
+
+def test_score_frame_with_several_methods_equals_separate_calls(spark):
+    df = spark.createDataFrame(ROWS, "k string, pos long, var_0 double, var_1 double, var_2 double")
+    both = {(r["k"], r["method"]): r.asDict() for r in score_frame(df, FORMULA, "pos", ["backward", "central"], PAIRS, ["k"], span=4).collect()}
+    for method in ["backward", "central"]:
+        for r in score_frame(df, FORMULA, "pos", method, PAIRS, ["k"], span=4).collect():
+            row = dict(both[(r["k"], method)])
+            row.pop("method")
+            assert row == r.asDict() or all(_close(row[c], r[c]) if isinstance(r[c], float) else row[c] == r[c] for c in row)
