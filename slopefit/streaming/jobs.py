@@ -192,3 +192,38 @@ def stream_evaluate_requests(spark: SparkSession, tables_dir: str, state_dir: st
 
     _run(_source(spark, src, None, read_table(spark, tables_dir, "api_requests").schema), handle, f"{base}/checkpoint")
     return spark.read.parquet(results).select(*columns)
+
+
+def stream_merge_score_results(spark: SparkSession, tables_dir: str, state_dir: str | None = None, source: str | None = None) -> DataFrame:
+    """Upsert the scores of successful evaluate requests as the request stream arrives.
+
+    The streaming form of ``merge_score_results``: each micro-batch answers
+    its evaluate requests against files loaded once before the stream starts
+    and folds the successful scores into the results table. The table keeps
+    the request ids it has merged, so a replayed batch, or a request logged
+    twice, is counted once.
+    """
+    from slopefit.plans.batch_jobs import SCORES, fold_results, loaded_files, replay_outcomes, results_table
+
+    shared_dir(spark)
+    base = _state_dir(spark, tables_dir, "merge_stream", state_dir)
+    results = f"{base}/results"
+    data = TickData(spark, tables_dir)
+    rows, per_file = loaded_files(data)
+    loaded = (rows.persist(), per_file.persist())
+    src = source or os.path.join(tables_dir, "api_requests.parquet")
+
+    def scores_of(batch: DataFrame) -> DataFrame:
+        reqs = batch.where(F.col("route") == "/evaluate").groupBy("request_id").agg(
+            *[F.any_value(c).alias(c) for c in ["received_at", "route", "body", "client"]], F.count(F.lit(1)).alias("copies")
+        )
+        answers = replay_outcomes(spark, tables_dir, reqs, loaded).where(F.col("ok"))
+        return answers.select("path", F.col("tree").alias("formula_json"), "method", "request_id", "received_at", *SCORES)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fold_results(spark, scores_of(batch), results)
+
+    requests = read_table(spark, tables_dir, "api_requests")
+    _run(_source(spark, src, None, requests.schema), handle, f"{base}/checkpoint")
+    return results_table(spark, results, scores_of(requests.limit(0)))
+

@@ -48,3 +48,44 @@ def test_rejection_reasons(spark, tmp_path):
     assert near == {3: 1}
     dedup = {r.request_id: r.copies for r in request_jobs.dedupe_requests(spark, folder, out_dir=str(tmp_path / "d")).collect()}
     assert dedup[6] == 2 and dedup[1] == 1
+
+
+def test_merge_is_idempotent_and_stream_matches_batch(spark, tmp_path):
+    from conftest import TICK_LINES_SCHEMA, stamp, tick_lines
+    from slopefit.plans import batch_jobs
+    from slopefit.streaming import jobs as streaming
+
+    t = dt.datetime(2029, 1, 1)
+    sin = {"function": "sin", "operands": [{"function": "var_0"}]}
+    ev = lambda tree, method=None: json.dumps({"inputFile": "p.csv", "function": tree, **({"numdiff": method} if method else {})})
+    # Made-up request log: key (p.csv, TREE, backward) is asked by requests 1, 2 and 5 (5 logged twice),
+    # request 3 uses another method, 4 another formula, 6 names no known file and 7 is not an evaluate call.
+    log = [
+        (1, t, "/evaluate", ev(TREE), "c1"),
+        (2, t + dt.timedelta(seconds=5), "/evaluate", ev(TREE), "c2"),
+        (3, t, "/evaluate", ev(TREE, "central"), "c1"),
+        (4, t, "/evaluate", ev(sin), "c1"),
+        (5, t + dt.timedelta(seconds=5), "/evaluate", ev(TREE), "c1"),
+        (5, t + dt.timedelta(seconds=5), "/evaluate", ev(TREE), "c1"),
+        (6, t, "/evaluate", json.dumps({"inputFile": "q.csv", "function": TREE}), "c1"),
+        (7, t, "/register", json.dumps({"inputFile": "p.csv"}), "c1"),
+    ]
+    text = [f"{stamp(i)},{1 + 0.1 * i:.2f},{2 - 0.05 * i:.2f}" for i in range(12)]
+    folder = write_tables(
+        spark,
+        tmp_path / "t",
+        api_requests=(log, REQUESTS_SCHEMA),
+        tick_files=([tick_file(1, "p.csv")], TICK_FILES_SCHEMA),
+        tick_lines=(tick_lines(1, text), TICK_LINES_SCHEMA),
+    )
+    key = lambda r: (r.path, r.formula_json, r.method)
+    first = {key(r): r for r in batch_jobs.merge_score_results(spark, folder, str(tmp_path / "r")).collect()}
+    again = {key(r): r for r in batch_jobs.merge_score_results(spark, folder, str(tmp_path / "r")).collect()}
+    assert first == again
+    tree_json = json.dumps(TREE, separators=(",", ":"))
+    assert first[("p.csv", tree_json, "backward")].times == 3
+    assert first[("p.csv", tree_json, "backward")].last_request_id == 5
+    assert first[("p.csv", tree_json, "central")].times == 1
+    assert len(first) == 3
+    streamed = {key(r): r for r in streaming.stream_merge_score_results(spark, folder, str(tmp_path / "s")).collect()}
+    assert streamed == first
