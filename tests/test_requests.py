@@ -1,10 +1,12 @@
-"""Request bodies: typed fields and the checks that need no tick data."""
+"""Request bodies, the checks that need no tick data, and merging evaluate scores into the results table."""
 
 from __future__ import annotations
 
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from conftest import REQUESTS_SCHEMA, TICK_FILES_SCHEMA, tick_file, write_tables
 from slopefit.functions.udfs import _request_facts
 from slopefit.plans import request_jobs
@@ -89,3 +91,26 @@ def test_merge_is_idempotent_and_stream_matches_batch(spark, tmp_path):
     assert len(first) == 3
     streamed = {key(r): r for r in streaming.stream_merge_score_results(spark, folder, str(tmp_path / "s")).collect()}
     assert streamed == first
+
+
+def test_merge_rewrites_only_touched_partitions(spark, tmp_path):
+    import glob
+    import os
+
+    from slopefit.plans import batch_jobs
+
+    schema = "path string, formula_json string, method string, request_id long, received_at timestamp_ntz, n_rows long, n_finite long, score double, finite_score double"
+    t = dt.datetime(2029, 1, 1)
+    rows = [(f"f{i}.csv", "{}", "backward", i, t, 3, 3, -1.0, -1.0) for i in range(40)]
+    path = str(tmp_path / "res")
+    batch_jobs.merge_results(spark, spark.createDataFrame(rows, schema), path)
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{path}_requests_by_key/_part=*/*.parquet")}
+    # One more request for key f7 and a repeat of request 3: only their partitions may change.
+    more = [("f7.csv", "{}", "backward", 100, t + dt.timedelta(seconds=1), 3, 3, -1.0, -1.0), rows[3]]
+    got = {r.path: r for r in batch_jobs.merge_results(spark, spark.createDataFrame(more, schema), path).collect()}
+    assert len(got) == 40 and got["f7.csv"].times == 2 and got["f7.csv"].last_request_id == 100 and got["f3.csv"].times == 1
+    touched = {r._part for r in spark.createDataFrame(more, schema).select(
+        F.pmod(F.xxhash64("path", "formula_json", "method"), F.lit(batch_jobs.MERGE_PARTS)).alias("_part")).collect()}
+    after = {f: os.path.getmtime(f) for f in glob.glob(f"{path}_requests_by_key/_part=*/*.parquet")}
+    kept = {f for f in before if int(f.split("_part=")[1].split("/")[0]) not in touched}
+    assert kept and all(after.get(f) == before[f] for f in kept)
