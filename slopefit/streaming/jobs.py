@@ -158,6 +158,14 @@ def stream_running_score(
     return out.select("file_id", n_rows.alias("n_rows"), n_finite.alias("n_finite"), score.alias("score"), finite.alias("finite_score"))
 
 
+# Hash partitions of the evaluate stream's results table, by request id.
+RESULT_PARTS = 256
+
+
+def _id_part(column: str):
+    return F.pmod(F.xxhash64(column), F.lit(RESULT_PARTS)).cast("int")
+
+
 def stream_evaluate_requests(spark: SparkSession, tables_dir: str, state_dir: str | None = None, source: str | None = None) -> DataFrame:
     """Answer each distinct evaluate request of the request stream exactly once.
 
@@ -181,14 +189,19 @@ def stream_evaluate_requests(spark: SparkSession, tables_dir: str, state_dir: st
         reqs = batch.where(F.col("route") == "/evaluate").groupBy("request_id").agg(
             *[F.any_value(c).alias(c) for c in ["received_at", "route", "body", "client"]], F.count(F.lit(1)).alias("copies")
         )
+        reqs = reqs.withColumn("_part", _id_part("request_id")).checkpoint(eager=True)
+        # Results are partitioned by a hash of the request id: only the partitions
+        # this batch's ids fall in are read to find the requests already answered.
+        touched = [r["_part"] for r in reqs.select("_part").distinct().collect()]
+        if not touched:
+            return
         try:
-            done = spark.read.parquet(results).select("request_id")
+            done = spark.read.parquet(results).where(F.col("_part").isin(touched)).select("request_id")
             reqs = reqs.join(done, "request_id", "left_anti")
         except Exception:
             pass
-        reqs = reqs.checkpoint(eager=True)
-        answers = replay_outcomes(spark, tables_dir, reqs, loaded).where(F.col("route").isin(ANSWERED)).select(*columns)
-        answers.write.mode("append").parquet(results)
+        answers = replay_outcomes(spark, tables_dir, reqs.drop("_part"), loaded).where(F.col("route").isin(ANSWERED))
+        answers.select(*columns).withColumn("_part", _id_part("request_id")).write.mode("append").partitionBy("_part").parquet(results)
 
     _run(_source(spark, src, None, read_table(spark, tables_dir, "api_requests").schema), handle, f"{base}/checkpoint")
     return spark.read.parquet(results).select(*columns)

@@ -52,16 +52,15 @@ def test_rejection_reasons(spark, tmp_path):
     assert dedup[6] == 2 and dedup[1] == 1
 
 
-def test_merge_is_idempotent_and_stream_matches_batch(spark, tmp_path):
+def _evaluate_log(spark, folder):
+    """Tick file p.csv and a made-up request log of evaluate calls against it; returns the tables folder."""
     from conftest import TICK_LINES_SCHEMA, stamp, tick_lines
-    from slopefit.plans import batch_jobs
-    from slopefit.streaming import jobs as streaming
 
     t = dt.datetime(2029, 1, 1)
     sin = {"function": "sin", "operands": [{"function": "var_0"}]}
     ev = lambda tree, method=None: json.dumps({"inputFile": "p.csv", "function": tree, **({"numdiff": method} if method else {})})
-    # Made-up request log: key (p.csv, TREE, backward) is asked by requests 1, 2 and 5 (5 logged twice),
-    # request 3 uses another method, 4 another formula, 6 names no known file and 7 is not an evaluate call.
+    # Key (p.csv, TREE, backward) is asked by requests 1, 2 and 5 (5 logged twice), request 3 uses
+    # another method, 4 another formula, 6 names no known file and 7 is not an evaluate call.
     log = [
         (1, t, "/evaluate", ev(TREE), "c1"),
         (2, t + dt.timedelta(seconds=5), "/evaluate", ev(TREE), "c2"),
@@ -73,13 +72,20 @@ def test_merge_is_idempotent_and_stream_matches_batch(spark, tmp_path):
         (7, t, "/register", json.dumps({"inputFile": "p.csv"}), "c1"),
     ]
     text = [f"{stamp(i)},{1 + 0.1 * i:.2f},{2 - 0.05 * i:.2f}" for i in range(12)]
-    folder = write_tables(
+    return write_tables(
         spark,
-        tmp_path / "t",
+        folder,
         api_requests=(log, REQUESTS_SCHEMA),
         tick_files=([tick_file(1, "p.csv")], TICK_FILES_SCHEMA),
         tick_lines=(tick_lines(1, text), TICK_LINES_SCHEMA),
     )
+
+
+def test_merge_is_idempotent_and_stream_matches_batch(spark, tmp_path):
+    from slopefit.plans import batch_jobs
+    from slopefit.streaming import jobs as streaming
+
+    folder = _evaluate_log(spark, tmp_path / "t")
     key = lambda r: (r.path, r.formula_json, r.method)
     first = {key(r): r for r in batch_jobs.merge_score_results(spark, folder, str(tmp_path / "r")).collect()}
     again = {key(r): r for r in batch_jobs.merge_score_results(spark, folder, str(tmp_path / "r")).collect()}
@@ -114,3 +120,16 @@ def test_merge_rewrites_only_touched_partitions(spark, tmp_path):
     after = {f: os.path.getmtime(f) for f in glob.glob(f"{path}_requests_by_key/_part=*/*.parquet")}
     kept = {f for f in before if int(f.split("_part=")[1].split("/")[0]) not in touched}
     assert kept and all(after.get(f) == before[f] for f in kept)
+
+
+def test_stream_evaluate_answers_each_request_once(spark, tmp_path):
+    from slopefit.plans import batch_jobs
+    from slopefit.streaming import jobs as streaming
+
+    folder = _evaluate_log(spark, tmp_path / "t")
+    cols = ["request_id", "ok", "error", "n_rows", "n_finite", "score", "finite_score"]
+    want = sorted(tuple(r) for r in batch_jobs.replay_outcomes(spark, folder).where(F.col("route") == "/evaluate").select(*cols).collect())
+    first = sorted(tuple(r) for r in streaming.stream_evaluate_requests(spark, folder, str(tmp_path / "s")).collect())
+    again = sorted(tuple(r) for r in streaming.stream_evaluate_requests(spark, folder, str(tmp_path / "s")).collect())
+    assert first == want == again
+    assert [r[0] for r in first] == [1, 2, 3, 4, 5, 6]
