@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from slopefit.llm.components import connected_components
 from slopefit.llm.shingles import ShingleHasher
-from slopefit.llm.tables import cut, grouped, lists_of, to_lists
+from slopefit.llm.tables import broadcast_if_small, cut, grouped, lists_of, to_lists
 from slopefit.shipping import ship_package
 
 BLOCK_SETS = 4096
@@ -180,7 +180,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, sketch_s
 
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("binary").alias("text"))
     asked = coarse.select("node", "set_id", F.col("component").alias("bucket"))
-    members = texts.join(asked, "node").select("bucket", "node", "set_id", "text").mapInArrow(full_sets, "bucket long, node long, items array<long>")
+    # only the documents in question leave the scan, unless their list is itself large
+    members = texts.join(broadcast_if_small(asked), "node").select("bucket", "node", "set_id", "text").mapInArrow(full_sets, "bucket long, node long, items array<long>")
     weights = coarse.groupBy(F.col("component").alias("bucket")).agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("values"))
     exact = connected_components(_link_blocks(members, cut(weights, "weights"), percent / 100, None))
     named = classes.select("set_id", "node").join(exact, "node", "left").select("set_id", F.coalesce("component", "node").alias("component_id"))

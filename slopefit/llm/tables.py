@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from slopefit.session import shared_dir
 
@@ -24,6 +25,11 @@ def cut(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(table: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """A written ``table`` of narrow rows, marked for broadcast if it has at most ``most`` of them; a larger one is shuffled."""
+    return F.broadcast(table) if table.count() <= most else table
+
+
 def grouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Runs of rows with equal integer ``keys``, from batches sorted by them; one run is held at a time."""
     held: list[pa.RecordBatch] = []
