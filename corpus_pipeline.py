@@ -15,7 +15,7 @@ from slopefit.llm.near_duplicates import near_duplicates
 from slopefit.llm.pieces import encode_pieces
 from slopefit.llm.quality import fit_quality, quality_scores
 from slopefit.llm.source_mix import mix_sources
-from slopefit.llm.tables import cut
+from slopefit.llm.tables import broadcast_if_small, cut
 from slopefit.session import read_table
 
 
@@ -32,8 +32,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group linked by a similarity of 80 % or more."""
-    others = near_duplicates(docs, percent=80).where("not kept").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    others = cut(near_duplicates(docs, percent=80).where("not kept").select("doc_id").distinct(), "others")
+    return docs.join(broadcast_if_small(others), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
