@@ -6,7 +6,7 @@ so no merge crosses a single space between two words.
 
 from __future__ import annotations
 
-import heapq
+import functools
 import re
 from collections.abc import Iterator
 
@@ -23,7 +23,7 @@ from slopefit.shipping import ship_package
 MARK = "▁"  # stands for a space inside pieces
 LITERAL = "\udc81"  # stands for a MARK that is in the text itself; no valid text holds it
 CHUNK_BYTES = 1 << 20
-MEMO_WORDS = 800_000
+MEMO_WORDS = 500_000
 _BOUNDARY = re.compile(f"(?<=[^ {MARK}]) (?=[^ {MARK}])")
 
 
@@ -86,52 +86,96 @@ def token_counts(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
 
 
 class MergeEncoder:
-    """Byte-pair merges of a SentencePiece model, each candidate skipped with a chance settled by a keyed hash."""
+    """Byte-pair merges of a SentencePiece model, each candidate skipped with a chance settled by a keyed hash.
+
+    Many words are merged side by side: each round takes the first candidate from every word's agenda.
+    """
 
     def __init__(self, model: bytes, dropout: float, seed: int):
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         every = range(library.vocab_size())
         self.bytes = {int(library.id_to_piece(i)[3:5], 16): i for i in every if library.is_byte(i)}
         plain = [i for i in every if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i) or library.is_unused(i))]
-        self.ids = {library.id_to_piece(i): i for i in plain}
-        self.order = {library.id_to_piece(i): -library.get_score(i) for i in plain}
-        self.skipped = int(dropout * (1 << 32))
-        self.seed = seed
-
-    def word(self, word: str, variant: int) -> list[int]:
-        """Ids of a word and the space before it. Candidates are taken from an agenda, best score first, then leftmost."""
-        order, skipped = self.order.get, self.skipped
-        parts: list[str | None] = list(MARK + word.replace(MARK, LITERAL).replace(" ", MARK))
-        key = xxhash.xxh3_64_intdigest(word.encode(), self.seed * 1_000_003 + variant) & 0xFFFFFFFF
-        end = len(parts)
-        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        agenda = [(score, i, a, b) for i, (a, b) in enumerate(zip(parts, parts[1:])) if (score := order(a + b)) is not None]
-        heapq.heapify(agenda)
-        while agenda:
-            _, i, a, b = heapq.heappop(agenda)
-            j = after[i]
-            if parts[i] != a or j >= end or parts[j] != b:
-                continue
-            if skipped and ((key ^ i * 40503 ^ len(a) * 2477 ^ len(b)) * 2654435761 >> 16) & 0xFFFFFFFF < skipped:
-                continue
-            parts[i], parts[j] = joined, _ = a + b, None
-            k = after[i] = after[j]
-            if k < end:
-                before[k] = i
-                if (score := order(joined + parts[k])) is not None:
-                    heapq.heappush(agenda, (score, i, joined, parts[k]))
-            h = before[i]
-            if h >= 0 and (score := order(parts[h] + joined)) is not None:
-                heapq.heappush(agenda, (score, h, parts[h], joined))
-        found: list[int] = []
-        for part in parts:
-            if part is None:
-                continue
-            if part in self.ids:
-                found.append(self.ids[part])
-            else:  # characters outside the vocabulary are spelt in bytes
-                found += [self.bytes[b] for b in part.replace(LITERAL, MARK).encode()]
-        return found
+        ids = {library.id_to_piece(i): i for i in plain}
+        order = {i: n for n, i in enumerate(sorted(plain, key=lambda i: -library.get_score(i)))}
+        # characters get the numbers from ``size`` on unless they are pieces themselves
+        self.size = library.vocab_size()
+        self.chars = {c: ids[c] for c in ids if len(c) == 1}
+        merges = [(self._char(p[:k]) if k == 1 else ids.get(p[:k]), self._char(p[k:]) if k == len(p) - 1 else ids.get(p[k:]), order[i], i) for p, i in ids.items() for k in range(1, len(p))]
+        table = np.array(sorted((a << 32 | b, rank, i) for a, b, rank, i in merges if a is not None and b is not None), np.int64).reshape(-1, 3)
+        self.pairs, self.ranks, self.merged = table.T.copy()
+        self.skipped, self.seed = int(dropout * (1 << 32)), seed
+
+    def _char(self, char: str) -> int:
+        return self.chars.setdefault(char, self.size + len(self.chars))
+
+    def _agenda(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Index of each pair among the merges, or -1."""
+        wanted = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == wanted, at, -1)
+
+    def _spelt(self, symbols: list[int], chars: dict[int, str]) -> bytes:
+        """Ids of symbols of which some are characters outside the vocabulary; those are spelt in bytes."""
+        ids = [[n] if n < self.size else [self.bytes[b] for b in chars[n].replace(LITERAL, MARK).encode()] for n in symbols]
+        return np.array([i for group in ids for i in group], np.int32).tobytes()
+
+    def words(self, words: list[str], variant: int) -> list[bytes]:
+        """Ids (32-bit, as bytes) of each word and the space before it. Candidates go best score first, then leftmost."""
+        if not words:
+            return []
+        marked = [MARK + w.replace(MARK, LITERAL).replace(" ", MARK) for w in words]
+        text = "".join(marked)
+        for char in set(text).difference(self.chars):
+            self._char(char)
+        symbols = np.fromiter(map(self.chars.__getitem__, text), np.int64, len(text))
+        lengths = np.fromiter(map(len, marked), np.int64, len(words))
+        spelt = {n: c for c, n in self.chars.items() if n >= self.size}
+        keys = np.fromiter((xxhash.xxh3_64_intdigest(w.encode(), self.seed * 1_000_003 + variant) for w in words), np.uint64, len(words))
+        numbers, places = np.arange(len(words)), np.arange(len(symbols)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        none = np.iinfo(np.int64).max
+        found = self._agenda(symbols[:-1], symbols[1:])
+        first = np.where(np.append(found, -1) >= 0, self.ranks[np.append(found, 0)] << 32 | places, none)
+        first[np.cumsum(lengths) - 1] = none
+        done: list[bytes] = [b""] * len(words)
+        while len(numbers):
+            starts = np.cumsum(lengths) - lengths
+            best = np.minimum.reduceat(first, starts)
+            over = best == none
+            if over.any():
+                raw = symbols.astype(np.int32).tobytes()
+                strange = np.maximum.reduceat(symbols, starts)[over] >= self.size
+                for number, start, length, odd in zip(numbers[over].tolist(), starts[over].tolist(), lengths[over].tolist(), strange.tolist()):
+                    done[number] = self._spelt(symbols[start : start + length].tolist(), spelt) if odd else raw[4 * start : 4 * (start + length)]
+                stay = np.repeat(~over, lengths)
+                symbols, places, first = symbols[stay], places[stay], first[stay]
+                numbers, lengths, best, keys = numbers[~over], lengths[~over], best[~over], keys[~over]
+                if not len(numbers):
+                    break
+                starts = np.cumsum(lengths) - lengths
+            at = np.flatnonzero(first == np.repeat(best, lengths))  # one for each word: places differ
+            chance = (keys ^ (symbols[at] << 32 | symbols[at + 1]).view(np.uint64) ^ places[at].view(np.uint64) << np.uint64(50)) * np.uint64(0x9E3779B97F4A7C15)
+            merge = (chance >> np.uint64(32)).astype(np.int64) >= self.skipped
+            first[at[~merge]] = none
+            at, ends = at[merge], (starts + lengths)[merge]
+            begins = starts[merge]
+            symbols[at] = self.merged[self._agenda(symbols[at], symbols[at + 1])]
+            first[at] = none
+            after = at + 2 < ends
+            for left, right in ((at[after], at[after] + 2), (at[at > begins] - 1, at[at > begins])):
+                found = self._agenda(symbols[left], symbols[right])
+                first[left] = np.where(found >= 0, self.ranks[found] << 32 | places[left], none)
+            stay = np.ones(len(symbols), bool)
+            stay[at + 1] = False
+            symbols, places, first = symbols[stay], places[stay], first[stay]
+            lengths = lengths - merge
+        return done
+
+
+@functools.lru_cache(maxsize=1)
+def _encoder(model: bytes, dropout: float, seed: int, variants: int) -> tuple[MergeEncoder, list[dict[str, bytes]]]:
+    """An encoder and the words it has cut so far, which a worker process keeps for its next tasks."""
+    return MergeEncoder(model, dropout, seed), [{} for _ in range(variants)]
 
 
 def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 5, variants: int = 2) -> DataFrame:
@@ -146,21 +190,20 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
     model = read_model(model_path)
 
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        encoder = MergeEncoder(model, dropout, seed)
-        known: list[dict[str, bytes]] = [{} for _ in range(variants)]
+        encoder, known = _encoder(model, dropout, seed, variants)
         for texts, keys in batches:
-            rows = []
-            for text, variant in zip(texts, keys.to_pylist()):
-                text, memo = text.as_py(), known[variant]
-                if not text:
-                    rows.append(np.zeros(0, np.int32))
-                    continue
-                words = _BOUNDARY.split(text) if MARK in text else safe_parts(text)
-                for word in {w for w in words if w not in memo}:
-                    memo[word] = np.array(encoder.word(word, variant), np.int32).tobytes()
-                rows.append(np.frombuffer(b"".join(map(memo.__getitem__, words)), np.int32))
-                if len(memo) > MEMO_WORDS // variants:
-                    memo.clear()
+            rows, at = [], 0
+            for chunk in chunks(texts):
+                split = [(_BOUNDARY.split(t) if MARK in t else safe_parts(t)) if t else [] for t in chunk]
+                picked = keys.slice(at, len(chunk)).to_pylist()
+                at += len(chunk)
+                for variant, memo in enumerate(known):
+                    new = list({w for words, v in zip(split, picked) if v == variant for w in words if w not in memo})
+                    memo.update(zip(new, encoder.words(new, variant)))
+                rows += [np.frombuffer(b"".join(map(known[v].__getitem__, words)), np.int32) for words, v in zip(split, picked)]
+                if sum(map(len, known)) > MEMO_WORDS:
+                    for memo in known:
+                        memo.clear()
             yield to_lists(rows, pa.int32())
 
     variant = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(variants)).cast("int")
@@ -179,7 +222,7 @@ def decoded(ids: Column | str, model_path: str) -> Column:
             for i in range(library.vocab_size())
         ]
         for batch in batches:
-            rows = [None if r.values is None else b"".join(map(spelt.__getitem__, r.values.to_pylist()))[1:] for r in batch]
+            rows = [None if r.values is None else b"".join(map(spelt.__getitem__, r.values.to_numpy().tolist()))[1:] for r in batch]
             yield pa.array(rows, pa.binary()).cast(pa.string())
 
     return F.arrow_udf(decode, "string")(ids)
