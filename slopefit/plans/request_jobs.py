@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopefit.functions.udfs import request_facts
-from slopefit.session import read_table, shared_dir, table_dir, write_partitioned
+from slopefit.session import read_back, read_stored, read_table, shared_dir, table_dir, write_partitioned
 from slopefit.shipping import ship_package
 
 ANSWERED = ["/register", "/evaluate"]
@@ -184,29 +184,31 @@ def upsert_dataset_registry(spark: SparkSession, tables_dir: str, registry_dir:
     return merge_registry(spark, incoming, path)
 
 
+# Hash partitions of the registry and the request history behind it.
+REGISTRY_PARTS = 256
+
+
 def merge_registry(spark: SparkSession, incoming: DataFrame, path: str) -> DataFrame:
-    """Merge ``(path, file_id, request_id, received_at)`` rows into the registry at ``path``.
+    """Merge ``(path, file_id, request_id, received_at)`` rows into the registry table at ``path`` and return it.
 
-    The registry keeps the requests it has seen per path (as a table of
-    distinct ids), so a batch merged twice changes nothing.
+    Beside the table, the requests seen per path are kept as distinct ids, so a batch merged twice changes
+    nothing. Both are partitioned by a hash of the path. A merge reads and replaces only the partitions
+    that its paths fall in, each when its new rows are complete.
     """
+    shared_dir(spark)
     seen_path = f"{path}_requests"
-    try:
-        seen = spark.read.parquet(seen_path)
-    except Exception:
-        seen = None
-    rows = incoming.select("path", "file_id", "request_id", "received_at")
+    columns = ["path", "file_id", "request_id", "received_at", "_part"]
+    rows = incoming.withColumn("_part", F.pmod(F.xxhash64("path"), F.lit(REGISTRY_PARTS)).cast("int")).select(*columns).checkpoint(eager=True)
+    touched = [r["_part"] for r in rows.select("_part").distinct().collect()]
+    seen = read_stored(spark, seen_path)
     if seen is not None:
-        rows = rows.unionByName(seen)
-    merged = rows.groupBy("path", "request_id").agg(F.min("file_id").alias("file_id"), F.min("received_at").alias("received_at"))
-    # The merged rows replace the files they were read from, so cut the lineage first.
-    shared_dir(spark)
+        rows = rows.unionByName(seen.where(F.col("_part").isin(touched)).select(*columns))
+    merged = rows.groupBy("path", "_part", "request_id").agg(F.min("file_id").alias("file_id"), F.min("received_at").alias("received_at"))
+    # The merged rows replace the partitions they were read from, so cut the lineage first.
     merged = merged.checkpoint(eager=True)
-    write_partitioned(merged, seen_path)
+    write_partitioned(merged, seen_path, ["_part"])
     first = F.min_by(F.struct("request_id", "received_at"), F.struct("received_at", "request_id"))
-    table = spark.read.parquet(seen_path).groupBy("path").agg(
-        F.min("file_id").alias("file_id"), first.alias("_first"), F.count_distinct("request_id").alias("requests")
-    )
-    return table.select(
-        "path", "file_id", F.col("_first.request_id").alias("first_request_id"), F.col("_first.received_at").alias("first_seen"), "requests"
-    )
+    table = merged.groupBy("path", "_part").agg(F.min("file_id").alias("file_id"), first.alias("_first"), F.count("*").alias("requests"))
+    table = table.select("path", "file_id", F.col("_first.request_id").alias("first_request_id"), F.col("_first.received_at").alias("first_seen"), "requests", "_part")
+    write_partitioned(table, path, ["_part"])
+    return read_back(table, path).drop("_part")

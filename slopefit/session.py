@@ -11,6 +11,7 @@ import hashlib
 import os
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,6 +46,21 @@ def table_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     return f"{root}/slopefit_tables/{tag}/{name}"
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table stored at ``path``, or None if nothing has been stored there yet; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def read_back(df: DataFrame, path: str) -> DataFrame:
+    """A table just written from ``df``, with the same column types even if it has no rows."""
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df``; with partition columns, replace only the partitions it holds."""
     writer = df.write.mode("overwrite")

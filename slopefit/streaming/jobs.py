@@ -21,8 +21,8 @@ from slopefit.operators import series as sr
 from slopefit.operators.sequence import BUCKET, DEFAULT_SPAN, assemble, offsets_from_stats
 from slopefit.operators.slopes import check_method
 from slopefit.plans.tickdata import DEFAULT_FORMULA, TickData
-from slopefit.session import read_table, shared_dir, table_dir, write_partitioned
-from slopefit.streaming.tick_state import PARTS, TickStreamState
+from slopefit.session import read_stored, read_table, shared_dir, table_dir, write_partitioned
+from slopefit.streaming.tick_state import PARTS, TickStreamState, only_partitions
 
 
 def _source(spark: SparkSession, path: str, max_files: int | None, schema):
@@ -91,7 +91,7 @@ def stream_line_quality(spark: SparkSession, tables_dir: str, state_dir: str | N
 
 def _partials(state: TickStreamState, buckets: DataFrame, node: tuple, method: str) -> DataFrame:
     """Per (file, bucket): residual counts and error sums of the rows stored in it."""
-    lines = state.spark.read.parquet(state.path("lines")).where(F.col("_rn").isNotNull())
+    lines = only_partitions(state.spark.read.parquet(state.path("lines")), buckets).where(F.col("_rn").isNotNull())
     local = lines.join(buckets, PARTS, "left_semi").drop("value", "is_comment", "reason", "copies")
     offsets = offsets_from_stats(state.buckets(), ["file_id"])
     series = assemble(local, offsets, ["file_id"], sr.SERIES_VALUES, index="row_idx")
@@ -135,7 +135,8 @@ def stream_running_score(
     """
     node = fm.parse_formula(tree, max_var=fm.MAX_SERIES_VAR)
     check_method(method)
-    base = _state_dir(spark, tables_dir, "score_stream", state_dir)
+    # state of another formula or method must not answer for this one
+    base = f"{_state_dir(spark, tables_dir, 'score_stream', state_dir)}/{fm.formula_key(node, method)}"
 
     def update(state: TickStreamState, touched: DataFrame, batch_id: int) -> None:
         affected = _with_neighbour_buckets(state, touched).checkpoint(eager=True)
@@ -195,11 +196,9 @@ def stream_evaluate_requests(spark: SparkSession, tables_dir: str, state_dir: st
         touched = [r["_part"] for r in reqs.select("_part").distinct().collect()]
         if not touched:
             return
-        try:
-            done = spark.read.parquet(results).where(F.col("_part").isin(touched)).select("request_id")
-            reqs = reqs.join(done, "request_id", "left_anti")
-        except Exception:
-            pass
+        done = read_stored(spark, results)
+        if done is not None:
+            reqs = reqs.join(done.where(F.col("_part").isin(touched)).select("request_id"), "request_id", "left_anti")
         answers = replay_outcomes(spark, tables_dir, reqs.drop("_part"), loaded).where(F.col("route").isin(ANSWERED))
         answers.select(*columns).withColumn("_part", _id_part("request_id")).write.mode("append").partitionBy("_part").parquet(results)
 

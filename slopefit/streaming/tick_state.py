@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from slopefit.operators import series as sr
 from slopefit.operators.sequence import BUCKET, DEFAULT_SPAN, assemble, local_positions, offsets_from_stats, with_bucket
-from slopefit.session import shared_dir, write_partitioned
+from slopefit.session import read_stored, shared_dir, write_partitioned
 from slopefit.sources import ticks
 from slopefit.sources.lines import attach_file_meta, file_meta
 
@@ -33,12 +33,16 @@ QUALITY = ["lines", "comments", "good", "blank", "short", "bad_time", "bad_numbe
 PARTS = ["file_id", BUCKET]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
+def only_partitions(stored: DataFrame, touched: DataFrame) -> DataFrame:
+    """``stored`` without the files and bucket ranges that ``touched`` doesn't name, as literals that prune the scan.
+
+    The list has one entry for each file of a micro-batch.
+    """
+    ranges = touched.groupBy("file_id").agg(F.min(BUCKET).alias("low"), F.max(BUCKET).alias("high")).collect()
+    if not ranges:
+        return stored.limit(0)
+    low, high = min(r["low"] for r in ranges), max(r["high"] for r in ranges)
+    return stored.where(F.col("file_id").isin([r["file_id"] for r in ranges]) & F.col(BUCKET).between(low, high))
 
 
 class TickStreamState:
@@ -63,8 +67,9 @@ class TickStreamState:
         ).withColumn("batch_id", F.lit(batch_id).cast("long"))
         touched = new.select(*PARTS).distinct().checkpoint(eager=True)
         arrivals = new
-        if _exists(spark, self.path("arrivals")):
-            old = spark.read.parquet(self.path("arrivals")).join(touched, PARTS, "left_semi")
+        stored = read_stored(spark, self.path("arrivals"))
+        if stored is not None:
+            old = only_partitions(stored, touched).join(touched, PARTS, "left_semi")
             arrivals = old.where(F.col("batch_id") != F.lit(batch_id)).unionByName(new)
         # The merged rows replace the partitions they were read from.
         arrivals = arrivals.checkpoint(eager=True)
