@@ -4,7 +4,7 @@ A formula arrives as JSON text or an already decoded object of the form
 ``{"function": NAME, "operands": [...]}``. This module turns it into an
 immutable tree of tuples, which is small driver-side or per-row data:
 
-* ``("var", n)`` -- column ``var_n``
+* ``("var", n)`` -- column ``var_n``; a name written otherwise, such as ``var_01``, follows as a third part
 * ``("const", value, text)`` -- a constant; ``text`` is its canonical JSON
 * ``(op, (child, ...))`` -- one of the operators below
 
@@ -16,6 +16,7 @@ Arrow-batched tasks.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import math
 import re
@@ -112,7 +113,7 @@ def _build(node: dict, max_var: int | None) -> tuple:
             raise FormulaError("unknown_name", f"{name} is beyond var_{max_var}")
         if operands:
             raise FormulaError("bad_arity", f"variable {name} has operands")
-        return ("var", index)
+        return ("var", index) if name == f"var_{index}" else ("var", index, name)
     if _PLAIN_DECIMAL_RE.match(name):
         if operands:
             raise FormulaError("bad_arity", f"constant {name} has operands")
@@ -160,13 +161,18 @@ def canonical_json(node: tuple) -> str:
     """Compact JSON with a fixed key order; constants keep their source text."""
     kind = node[0]
     if kind == "var":
-        return '{"function":"var_%d"}' % node[1]
+        return '{"function":"%s"}' % (node[2] if len(node) > 2 else f"var_{node[1]}")
     if kind == "const":
         return '{"function":%s}' % node[2]
     inner = ",".join(canonical_json(child) for child in node[1])
     return '{"function":"%s","operands":[%s]}' % (kind, inner)
 
 
+def formula_key(node: tuple, method: str) -> str:
+    """A short name for results that belong to one formula and slope method."""
+    return hashlib.sha1(f"{canonical_json(node)} {method}".encode()).hexdigest()[:12]
+
+
 def variables(node: tuple) -> set[int]:
     if node[0] == "var":
         return {node[1]}

@@ -42,9 +42,9 @@ def series_blocks(series: DataFrame, block_rows: int) -> DataFrame:
         "row_idx",
         *[F.coalesce(F.col(f"var_{j}"), F.lit(NAN)).alias(f"v{j}") for j in range(4)],
         F.coalesce(observed_slope("backward", 0, 1), F.lit(NAN)).alias("ob"),
-        F.col("has_prev").alias("hb"),
+        (F.col("has_prev") & observed_slope("backward", 0, 1).isNotNull()).alias("hb"),
         F.coalesce(observed_slope("central", 0, 1), F.lit(NAN)).alias("oc"),
-        (F.col("has_prev") & F.col("has_next")).alias("hc"),
+        (F.col("has_prev") & F.col("has_next") & observed_slope("central", 0, 1).isNotNull()).alias("hc"),
     )
     blocks = series.select("file_id", F.floor(F.col("row_idx") / block_rows).cast("long").alias("block"), row.alias("r"))
     grouped = blocks.groupBy("file_id", "block").agg(F.collect_list("r").alias("rows"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slopefit.operators.quality import later_min, top_k_per_key
 from slopefit.operators.sequence import BUCKET, DEFAULT_SPAN
 from slopefit.plans.tickdata import TickData
-from slopefit.session import table_dir, write_partitioned
+from slopefit.session import read_back, table_dir, write_partitioned
 from slopefit.sources.lines import distinct_lines
 
 REASONS = ["blank", "short", "bad_time", "bad_number"]
@@ -81,7 +81,7 @@ def dedupe_redelivered_lines(spark: SparkSession, tables_dir: str, out_dir: str
     lines = distinct_lines(data.tick_lines).select("file_id", "line_no", "value", "landed_at", "copies")
     path = out_dir or table_dir(spark, tables_dir, "tick_lines_distinct")
     write_partitioned(lines, path, ["file_id"])
-    return spark.read.parquet(path).select("file_id", "line_no", "value", "landed_at", "copies")
+    return read_back(lines, path)
 
 
 def out_of_order_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from slopefit.operators import slopes as sl
 from slopefit.operators.frames import score_frame
 from slopefit.operators.sequence import BUCKET, DEFAULT_SPAN, KEYLESS_SPAN, sequence_neighbours
 from slopefit.plans.tickdata import DEFAULT_FORMULA, TickData
-from slopefit.session import read_table, table_dir, write_partitioned
+from slopefit.session import read_back, read_table, table_dir, write_partitioned
 
 PAIR = [(0, 1)]
 
@@ -45,10 +45,11 @@ def per_file_scores(data: TickData, node: tuple, method: str) -> DataFrame:
 def score_all_files(spark: SparkSession, tables_dir: str, tree: Any = DEFAULT_FORMULA, method: str = "backward", out_dir: str | None = None) -> DataFrame:
     """One formula scored on every registered file in one job, written as a table."""
     sl.check_method(method)
-    out = per_file_scores(TickData(spark, tables_dir), _tree(tree), method)
-    path = out_dir or table_dir(spark, tables_dir, "file_scores")
+    node = _tree(tree)
+    out = per_file_scores(TickData(spark, tables_dir), node, method)
+    path = out_dir or table_dir(spark, tables_dir, f"file_scores_{fm.formula_key(node, method)}")
     write_partitioned(out, path)
-    return spark.read.parquet(path)
+    return read_back(out, path)
 
 
 def compare_methods_per_file(spark: SparkSession, tables_dir: str, tree: Any = DEFAULT_FORMULA) -> DataFrame:

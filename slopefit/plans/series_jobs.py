@@ -18,7 +18,7 @@ from slopefit.operators import scoring as sc
 from slopefit.operators import slopes as sl
 from slopefit.operators.sequence import BUCKET, DEFAULT_SPAN, sequence_neighbours
 from slopefit.plans.tickdata import DEFAULT_FORMULA, TickData
-from slopefit.session import table_dir, write_partitioned
+from slopefit.session import read_back, table_dir, write_partitioned
 from slopefit.sources import ticks
 from slopefit.sources.lines import distinct_lines, drop_comments as _drop_comments
 
@@ -58,9 +58,10 @@ def ingest_tick_lines(spark: SparkSession, tables_dir: str, out_dir: str | None
     data = TickData(spark, tables_dir, span)
     series_path = out_dir or table_dir(spark, tables_dir, "tick_series")
     quarantine_path = f"{series_path}_quarantine"
-    write_partitioned(data.series_columns(), series_path, ["file_id"])
+    series = data.series_columns()
+    write_partitioned(series, series_path, ["file_id"])
     write_partitioned(data.quarantine, quarantine_path, ["file_id"])
-    return spark.read.parquet(series_path).select(*[c for c in data.series_columns().columns])
+    return read_back(series, series_path)
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,7 +163,7 @@ def model_slope(spark: SparkSession, tables_dir: str, tree: Any = RICH_FORMULA,
     x, y = sl.check_pair(*pair)
     s = TickData(spark, tables_dir).series.select("file_id", "row_idx", "width", "var_0", "var_1", "var_2", "var_3")
     out = sc.with_gradient(s, node, sorted({x, y}))
-    ok = sc.within_width(node, F.col("width")) & (F.lit(max(x, y)) <= F.col("width"))
+    ok = sc.within_width(node, F.col("width"))
     return out.select("file_id", "row_idx", F.when(ok, ieee_div(F.col(f"d_var_{y}"), F.col(f"d_var_{x}"))).alias("model"))
 
 

@@ -31,46 +31,29 @@ def deriv(tree, row, by=0):
     return fm.evaluate_scalar(fm.derivative(node, by), dict(enumerate(row)))
 
 
-@pytest.mark.parametrize(
-    "tree,expected,tol",
-    [
-        (V0, 3.1415, 0),
-        (f("123.456"), 123.456, 1e-4),
-        (f("sin", f("1.0")), math.sin(1), 1e-3),
-        (f("cos", f("2.0")), math.cos(2), 1e-3),
-        (f("tan", f("2.5")), math.tan(2.5), 1e-3),
-        (f("exp", f("2.5")), math.exp(2.5), 1e-3),
-        (f("plus", f("1.0"), f("2.0")), 3.0, 0),
-        (f("minus", f("8.0"), f("2.0")), 6.0, 0),
-        (f("mul", f("1.5"), f("2.0")), 3.0, 0),
-        (f("div", f("70.0"), f("2.0")), 35.0, 0),
-        (f("sin", f("cos", f("100.0"))), math.sin(math.cos(100)), 1e-4),
-    ],
-)
-def test_values(tree, expected, tol):
-    assert abs(value(tree, (3.1415,)) - expected) <= tol
+# Formulas beside the same expression in Python, to be compared at several points.
+PAIRED = [
+    (f("plus", V0, f("mul", V1, V1), f("0.25")), lambda x, y: x + y * y + 0.25),
+    (f("minus", f("exp", f("minus", V0, V1)), V1, f("4")), lambda x, y: math.exp(x - y) - y - 4),
+    (f("div", f("cos", V1), f("plus", f("3.5"), f("mul", V0, V0))), lambda x, y: math.cos(y) / (3.5 + x * x)),
+    (f("mul", f("sin", f("mul", V0, V1)), f("tan", f("div", V0, f("7")))), lambda x, y: math.sin(x * y) * math.tan(x / 7)),
+    (f("div", V1, f("exp", V0), f("1.25")), lambda x, y: y / math.exp(x) / 1.25),
+]
+POINTS = [(0.4, 1.1), (-1.3, 0.7), (2.2, -0.6)]
 
 
-@pytest.mark.parametrize(
-    "tree,row,expected,tol",
-    [
-        (f("123"), (1,), 0.0, 0),
-        (f("333."), (1,), 0.0, 0),
-        (f("sin", V0), (1,), math.cos(1), 1e-4),
-        (f("cos", V0), (1,), -math.sin(1), 1e-4),
-        (f("plus", f("sin", V0), f("10")), (2,), math.cos(2), 1e-4),
-        (f("minus", f("10"), f("sin", V0)), (3,), -math.cos(3), 1e-4),
-        (f("mul", f("2.0"), f("3.0")), (1,), 0.0, 0),
-        (f("mul", f("2.0"), V0), (123,), 2.0, 0),
-        (f("mul", f("2.0"), V0, V1), (1000, 4), 8.0, 0),
-        (f("exp", V0), (2,), math.exp(2), 1e-5),
-        (f("exp", f("mul", f("2.0"), V0)), (3,), 2 * math.exp(6), 1e-5),
-        (f("div", f("1.0"), V0), (5,), -0.04, 1e-5),
-        (f("div", f("minus", f("1.0"), f("mul", f("2.0"), V0)), V0), (5,), -0.04, 1e-5),
-    ],
-)
-def test_derivatives(tree, row, expected, tol):
-    assert abs(deriv(tree, row) - expected) <= tol
+@pytest.mark.parametrize("tree,plain", PAIRED)
+def test_values_equal_the_plain_expression(tree, plain):
+    for x, y in POINTS:
+        assert value(tree, (x, y)) == pytest.approx(plain(x, y), rel=1e-12)
+
+
+@pytest.mark.parametrize("tree,plain", PAIRED)
+def test_derivatives_equal_the_limit_of_differences(tree, plain):
+    h = 1e-6
+    for x, y in POINTS:
+        assert deriv(tree, (x, y), by=0) == pytest.approx((plain(x + h, y) - plain(x - h, y)) / (2 * h), rel=1e-6, abs=1e-8)
+        assert deriv(tree, (x, y), by=1) == pytest.approx((plain(x, y + h) - plain(x, y - h)) / (2 * h), rel=1e-6, abs=1e-8)
 
 
 def test_derivative_by_absent_variable_is_zero():
@@ -126,7 +109,7 @@ def test_canonical_ignores_spacing_and_key_order_but_keeps_names():
     a = '{"operands": [ {"function":"var_01"}, {"function": 2.50} ], "function": "mul"}'
     b = '{"function":"mul","operands":[{"function":"var_01"},{"function":2.50}]}'
     ca, cb = fm.inspect_formula(a).canonical, fm.inspect_formula(b).canonical
-    assert ca == cb == '{"function":"mul","operands":[{"function":"var_1"},{"function":2.50}]}'
+    assert ca == cb == '{"function":"mul","operands":[{"function":"var_01"},{"function":2.50}]}'
     assert fm.inspect_formula('{"function": "2"}').canonical != fm.inspect_formula('{"function": "2.0"}').canonical
     assert fm.inspect_formula('{"function": "plus", "operands": []}').reason == "bad_arity"
 
