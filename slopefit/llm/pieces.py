@@ -23,7 +23,7 @@ from slopefit.shipping import ship_package
 MARK = "▁"  # stands for a space inside pieces
 LITERAL = "\udc81"  # stands for a MARK that is in the text itself; no valid text holds it
 CHUNK_BYTES = 1 << 20
-MEMO_WORDS = 500_000
+MEMO_WORDS = 250_000
 _BOUNDARY = re.compile(f"(?<=[^ {MARK}]) (?=[^ {MARK}])")
 
 
