@@ -107,7 +107,7 @@ def fit_sentences(tokens: np.ndarray, offsets: np.ndarray, labels: np.ndarray, s
     sentence, packed = sentence[words], tokens[words]
     features = np.stack([packed // BUCKETS, packed % BUCKETS])
     positive = labels == 1
-    weights = _telling(np.concatenate([f * len(labels) + document[words] for f in features]), positive)
+    weights = _telling(np.concatenate([np.unique(f * len(labels) + document[words]) for f in features]), positive)
     telling, bias = weights != 0, -6.0
     heard = telling[features].any(axis=0)
     sentence, features = sentence[heard], features[:, heard]
