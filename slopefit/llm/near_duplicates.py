@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from slopefit.llm.components import connected_components
 from slopefit.llm.shingles import ShingleHasher
-from slopefit.llm.tables import broadcast_if_small, cut, grouped, lists_of, to_lists
+from slopefit.llm.tables import broadcast_if_small, cut, grouped, in_bytes, lists_of, to_lists
 from slopefit.shipping import ship_package
 
 BLOCK_SETS = 4096
@@ -119,7 +119,7 @@ def shingle_sketches(docs: DataFrame, words: int = 5, size: int = 64) -> DataFra
                 found = hasher.hashes(text.as_py())
                 counts.append(len(found))
                 ids.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-                sketches.append(found[:size].view(np.int64))
+                sketches.append(found[:size].view(np.int64).copy())  # a view would keep the whole set
             columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.binary()), to_lists(sketches, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "sketch"])
 
@@ -170,13 +170,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, sketch_s
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ShingleHasher(words)
-        for batch in batches:
+        for batch in in_bytes(batches, "text"):
             found = [hasher.hashes(t.as_py()) for t in batch.column("text")]
             same = np.array([xxhash.xxh3_128_digest(f.tobytes()) == i.as_py() for f, i in zip(found, batch.column("set_id"))], bool)
-            whole = pa.RecordBatch.from_arrays(
-                [batch.column("bucket"), batch.column("node"), to_lists([f.view(np.int64) for f in found], pa.int64())], ["bucket", "node", "items"]
-            )
-            yield whole.filter(pa.array(same))  # an id may stand for several texts
+            kept = batch.select(["bucket", "node"]).filter(pa.array(same))  # an id may stand for several texts
+            items = to_lists([f.view(np.int64) for f, s in zip(found, same) if s], pa.int64())
+            yield pa.RecordBatch.from_arrays([*kept.columns, items], ["bucket", "node", "items"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("binary").alias("text"))
     asked = coarse.select("node", "set_id", F.col("component").alias("bucket"))
