@@ -16,6 +16,7 @@ Arrow-batched tasks.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import math
@@ -285,6 +286,16 @@ def derivative(node: tuple, by: int) -> tuple:
 # ---------------------------------------------------------------- NumPy evaluation
 
 
+def apply_numpy(kind: str, vals: list[np.ndarray], n: int) -> np.ndarray:
+    """One operator on the values of its operands."""
+    if kind == "plus":
+        return sum(vals, np.zeros(n, dtype=np.float64))
+    if kind in ("minus", "mul", "div"):
+        step = {"minus": np.subtract, "mul": np.multiply, "div": np.divide}[kind]
+        return functools.reduce(step, vals)
+    return {"sin": np.sin, "cos": np.cos, "tan": np.tan, "exp": np.exp}[kind](vals[0])
+
+
 def evaluate_numpy(node: tuple, columns: dict[int, np.ndarray], n: int, memo: dict | None = None) -> np.ndarray:
     """Evaluate a tree over float64 arrays with IEEE semantics.
 
@@ -303,33 +314,7 @@ def evaluate_numpy(node: tuple, columns: dict[int, np.ndarray], n: int, memo: di
         elif kind == "const":
             out = np.full(n, node[1], dtype=np.float64)
         else:
-            vals = [evaluate_numpy(c, columns, n, memo) for c in node[1]]
-            if kind == "plus":
-                out = np.zeros(n, dtype=np.float64)
-                for v in vals:
-                    out = out + v
-            elif kind == "minus":
-                out = vals[0]
-                for v in vals[1:]:
-                    out = out - v
-            elif kind == "mul":
-                out = vals[0]
-                for v in vals[1:]:
-                    out = out * v
-            elif kind == "div":
-                out = vals[0]
-                for v in vals[1:]:
-                    out = out / v
-            elif kind == "sin":
-                out = np.sin(vals[0])
-            elif kind == "cos":
-                out = np.cos(vals[0])
-            elif kind == "tan":
-                out = np.tan(vals[0])
-            elif kind == "exp":
-                out = np.exp(vals[0])
-            else:
-                raise ValueError(f"unknown node {kind}")
+            out = apply_numpy(kind, [evaluate_numpy(c, columns, n, memo) for c in node[1]], n)
     memo[node] = out
     return out
 

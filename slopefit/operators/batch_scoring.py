@@ -20,6 +20,8 @@ library scoring use.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -34,9 +36,12 @@ from slopefit.shipping import ship_package
 TASK_KEYS = ["file_id", "method", "tree"]
 PARTIAL_SCHEMA = "file_id long, method string, tree string, n_rows long, n_finite long, sum_error double, sum_finite double"
 NAN = float("nan")
+BLOCK_ROWS = 32768
+#: Rows a task evaluates at a time: every sub-expression of a chunk's formulas is held for that many.
+SLICE_ROWS = 2048
 
 
-def series_blocks(series: DataFrame, block_rows: int) -> DataFrame:
+def series_blocks(series: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """One row per ``(file_id, block)`` with the block's columns as arrays."""
     row = F.struct(
         "row_idx",
@@ -56,17 +61,18 @@ def _field(name: str):
     return lambda r: r[name]
 
 
-class _Program:
+class Program:
     """Formulas of one task compiled into a shared list of operations.
 
     Every distinct subtree (by operator and operand ids) becomes one
     operation, so subtrees shared between a formula, its derivatives and
-    other formulas are evaluated once per block.
+    other formulas are evaluated once per slice of rows.
     """
 
     def __init__(self) -> None:
         self.index: dict[tuple, int] = {}
         self.ops: list[tuple] = []
+        self.compiled: dict[str, tuple[int, int]] = {}
 
     def add(self, node: tuple, seen: dict[int, int] | None = None) -> int:
         seen = {} if seen is None else seen
@@ -74,81 +80,80 @@ class _Program:
         if hit is not None:
             return hit
         kind = node[0]
-        if kind == "var":
-            key = ("var", node[1])
-        elif kind == "const":
-            key = ("const", node[1])
+        if kind in ("var", "const"):
+            key = (kind, node[1])
         else:
             key = (kind, tuple(self.add(c, seen) for c in node[1]))
-        op = self.index.get(key)
-        if op is None:
-            op = len(self.ops)
+        op = self.index.setdefault(key, len(self.ops))
+        if op == len(self.ops):
             self.ops.append(key)
-            self.index[key] = op
         seen[id(node)] = op
         return op
 
-    def evaluate(self, op: int, cols: dict[int, np.ndarray], n: int, cache: list) -> np.ndarray:
-        hit = cache[op]
-        if hit is not None:
-            return hit
-        kind, arg = self.ops[op]
-        if kind == "var":
-            out = cols[arg]
-        elif kind == "const":
-            out = np.full(n, arg, dtype=np.float64)
-        else:
-            vals = [self.evaluate(c, cols, n, cache) for c in arg]
-            out = _apply(kind, vals, n)
-        cache[op] = out
-        return out
-
-
-def _apply(kind: str, vals: list[np.ndarray], n: int) -> np.ndarray:
-    if kind == "plus":
-        out = np.zeros(n)
-        for v in vals:
-            out = out + v
-        return out
-    if kind in ("minus", "mul", "div"):
-        out = vals[0]
-        for v in vals[1:]:
-            out = out - v if kind == "minus" else out * v if kind == "mul" else out / v
-        return out
-    return {"sin": np.sin, "cos": np.cos, "tan": np.tan, "exp": np.exp}[kind](vals[0])
+    def evaluate(self, op: int, cols: dict[int, np.ndarray], n: int, cache: dict[int, np.ndarray]) -> np.ndarray:
+        if op not in cache:
+            kind, arg = self.ops[op]
+            if kind == "var":
+                cache[op] = cols[arg]
+            elif kind == "const":
+                cache[op] = np.full(n, arg, dtype=np.float64)
+            else:
+                cache[op] = fm.apply_numpy(kind, [self.evaluate(c, cols, n, cache) for c in arg], n)
+        return cache[op]
+
+    def slopes(self, cols: dict[int, np.ndarray]) -> Callable[[str], np.ndarray]:
+        """A function from a formula's text to its model slopes of the pair (0, 1) on one slice of rows."""
+        cache: dict[int, np.ndarray] = {}
+        n = len(cols[0])
+
+        def slope(tree: str) -> np.ndarray:
+            if tree not in self.compiled:
+                node = fm.parse_formula(tree, max_var=None)
+                self.compiled[tree] = (self.add(fm.derivative(node, 0)), self.add(fm.derivative(node, 1)))
+            by_0, by_1 = self.compiled[tree]
+            return self.evaluate(by_1, cols, n, cache) / self.evaluate(by_0, cols, n, cache)
+
+        return slope
 
 
 def _evaluate(batches):
-    program = _Program()
-    compiled: dict[str, tuple[int, int]] = {}
+    program = Program()
     for pdf in batches:
         out = []
         for row in pdf.itertuples(index=False):
-            n = len(row.v0)
-            cols = {j: np.asarray(getattr(row, f"v{j}"), dtype=np.float64) for j in range(4)}
             observed = {
                 "backward": (np.asarray(row.ob, dtype=np.float64), np.asarray(row.hb, dtype=bool)),
                 "central": (np.asarray(row.oc, dtype=np.float64), np.asarray(row.hc, dtype=bool)),
             }
-            for task in row.tasks:
-                tree = task["tree"]
-                if tree not in compiled:
-                    node = fm.parse_formula(tree, max_var=None)
-                    compiled[tree] = (program.add(fm.derivative(node, 0)), program.add(fm.derivative(node, 1)))
-            cache: list = [None] * len(program.ops)
-            with np.errstate(all="ignore"):
-                for task in row.tasks:
-                    tree = task["tree"]
-                    d0, d1 = compiled[tree]
-                    obs, has = observed[task["method"]]
-                    model = program.evaluate(d1, cols, n, cache) / program.evaluate(d0, cols, n, cache)
-                    err = np.log(np.abs(obs[has] - model[has]) + 1.0)
-                    finite = np.isfinite(err)
-                    out.append((row.file_id, task["method"], tree, int(has.sum()), int(finite.sum()), float(err.sum()), float(err[finite].sum())))
+            sums = np.zeros((len(row.tasks), 2))
+            counts = np.zeros((len(row.tasks), 2), np.int64)
+            for lo in range(0, len(row.v0), SLICE_ROWS):
+                part = slice(lo, lo + SLICE_ROWS)
+                slopes = program.slopes({j: np.asarray(getattr(row, f"v{j}")[part], dtype=np.float64) for j in range(4)})
+                with np.errstate(all="ignore"):
+                    for i, task in enumerate(row.tasks):
+                        obs, has = (values[part] for values in observed[task["method"]])
+                        err = np.log(np.abs(obs[has] - slopes(task["tree"])[has]) + 1.0)
+                        finite = np.isfinite(err)
+                        counts[i] += len(err), finite.sum()
+                        sums[i] += err.sum(), err[finite].sum()
+            out += [(row.file_id, t["method"], t["tree"], *c, *s) for t, c, s in zip(row.tasks, counts.tolist(), sums.tolist())]
         yield pd.DataFrame(out, columns=["file_id", "method", "tree", "n_rows", "n_finite", "sum_error", "sum_finite"])
 
 
-def score_tasks(series: DataFrame, tasks: DataFrame, block_rows: int = 32768, chunk_tasks: int = 512) -> DataFrame:
+def tasks_by_block(blocks: DataFrame, tasks: DataFrame, fields: list[str], chunk_tasks: int = 512) -> DataFrame:
+    """Each block of a file beside its tasks, in chunks: the block's arrays and ``tasks``, an array of ``fields``."""
+    file_blocks = blocks.groupBy("file_id").agg(F.max("block").alias("_last_block"))
+    per_file = tasks.groupBy("file_id").agg(F.count(F.lit(1)).alias("_n"))
+    chunk = F.pmod(F.xxhash64(*fields), F.ceil(F.col("_n") / chunk_tasks).cast("long"))
+    chunks = tasks.join(per_file, "file_id").groupBy("file_id", chunk.alias("chunk")).agg(F.collect_list(F.struct(*fields)).alias("tasks"))
+    spread = chunks.join(file_blocks, "file_id").select(
+        "file_id", "tasks", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_last_block"))).alias("block")
+    )
+    return spread.join(blocks, ["file_id", "block"]).drop("block")
+
+
+def score_tasks(series: DataFrame, tasks: DataFrame, block_rows: int = BLOCK_ROWS, chunk_tasks: int = 512) -> DataFrame:
     """Scores of distinct ``(file_id, method, tree)`` tasks on ``series``.
 
     ``series`` needs ``file_id``, ``row_idx``, ``var_0..var_3`` and the neighbour
@@ -159,17 +164,7 @@ def score_tasks(series: DataFrame, tasks: DataFrame, block_rows: int = 32768, ch
     # decoding upstream of it from running three times.
     shared_dir(series.sparkSession)
     tasks = tasks.select(*TASK_KEYS).distinct().checkpoint(eager=True)
-    blocks = series_blocks(series, block_rows)
-    file_blocks = blocks.groupBy("file_id").agg(F.max("block").alias("_last_block"))
-    per_file = tasks.groupBy("file_id").agg(F.count(F.lit(1)).alias("_n"))
-    chunks = tasks.join(per_file, "file_id").withColumn(
-        "chunk", F.pmod(F.xxhash64("method", "tree"), F.ceil(F.col("_n") / chunk_tasks).cast("long"))
-    )
-    chunk_rows = chunks.groupBy("file_id", "chunk").agg(F.collect_list(F.struct("method", "tree")).alias("tasks"))
-    spread = chunk_rows.join(file_blocks, "file_id").select(
-        "file_id", "chunk", "tasks", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_last_block"))).alias("block")
-    )
-    work = spread.join(blocks, ["file_id", "block"]).drop("chunk", "block")
+    work = tasks_by_block(series_blocks(series, block_rows), tasks, ["method", "tree"], chunk_tasks)
     ship_package(series.sparkSession)
     partial = work.mapInPandas(_evaluate, PARTIAL_SCHEMA)
     sums = partial.groupBy(*TASK_KEYS).agg(

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slopefit.functions import formula as fm
+from slopefit.functions.columns import ieee_div, with_trees
 from slopefit.operators.scoring import SCORE_COLUMNS, best_pair, finish_scores, method_pair_error_stats
 from slopefit.operators.sequence import DEFAULT_SPAN, sequence_neighbours
 from slopefit.operators.slopes import check_method, check_pair
@@ -116,3 +117,25 @@ def score_frame(
     restored = [F.when(~F.col(fl), F.col(v)).alias(k) for k, fl, v in zip(keys, flags, vals)]
     method_col = [] if isinstance(method, str) else ["method"]
     return best.select(*restored, *method_col, F.col("x_var").cast("int"), F.col("y_var").cast("int"), *SCORE_COLUMNS)
+
+
+def formula_columns(df: DataFrame, formula: Any, variables: Sequence[str], pair: tuple[int, int] = (0, 1), value: str = "value", model: str = "model") -> DataFrame:
+    """``df`` with the formula's value and its model slope for ``pair`` on every row.
+
+    ``variables`` names the numeric columns that serve as ``var_0``, ``var_1``, ...; a null in one counts as NaN. All rows and
+    columns of ``df`` stay as they are. An unknown column, a formula or pair that reaches beyond the variables, or
+    a result name that ``df`` has already is an error before any data is read.
+    """
+    taken = {value, model}.intersection(df.columns)
+    if taken or value == model:
+        raise ValueError(f"the result needs column names of its own, not {sorted(taken) or value!r}")
+    types = {f.name: f.dataType for f in df.schema.fields}
+    for name in variables:
+        if not isinstance(types.get(name), T.NumericType):
+            raise ValueError(f"{name!r} is not a numeric column")
+    node = fm.parse_formula(formula, max_var=len(variables) - 1)
+    x, y = check_pair(*pair, max_var=len(variables) - 1)
+    inputs = [F.coalesce(F.col(f"`{name}`").cast("double"), F.lit(float("nan"))).alias(f"var_{j}") for j, name in enumerate(variables)]
+    rows = df.select(F.struct("*").alias("_row"), *inputs)  # the row's own names can't clash with the variables
+    found = with_trees(rows, {"_value": node, "_by_x": fm.derivative(node, x), "_by_y": fm.derivative(node, y)})
+    return found.select("_row.*", F.col("_value").alias(value), ieee_div(F.col("_by_y"), F.col("_by_x")).alias(model))
