@@ -11,13 +11,20 @@ from pyspark.storagelevel import StorageLevel
 from slopefit.functions import formula as fm
 from slopefit.operators import scoring as sc
 from slopefit.operators import slopes as sl
-from slopefit.operators.frames import score_frame
+from slopefit.operators.frames import formula_columns, score_frame
 from slopefit.operators.sequence import BUCKET, DEFAULT_SPAN, KEYLESS_SPAN, sequence_neighbours
 from slopefit.plans.tickdata import DEFAULT_FORMULA, TickData
 from slopefit.session import read_back, read_table, table_dir, write_partitioned
 
 PAIR = [(0, 1)]
 
+# Price after discount and tax, with quantity, price, discount and tax as var_0 to var_3.
+CHARGE_FORMULA = (
+    '{"function": "mul", "operands": [{"function": "var_1"},'
+    '{"function": "minus", "operands": [{"function": "1.0"}, {"function": "var_2"}]},'
+    '{"function": "plus", "operands": [{"function": "1.0"}, {"function": "var_3"}]}]}'
+)
+
 
 
 # Position of every order by date (nulls first), then key, as plain SQL.
@@ -242,3 +249,10 @@ def order_row_index(spark: SparkSession, tables_dir: str, partitions: int | None
     offsets = counts.select("_slice", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
     out = ranged.join(F.broadcast(offsets), "_slice")
     return out.select("o_orderkey", (F.col("_off") + F.col("_id") - F.col("_first")).alias("row_idx"))
+
+
+def line_item_charges(spark: SparkSession, tables_dir: str, tree: Any = CHARGE_FORMULA, pair: tuple[int, int] = (1, 2)) -> DataFrame:
+    """A formula's value and model slope on every order line, by default the charge and how price trades against discount."""
+    items = read_table(spark, tables_dir, "lineitem")
+    found = formula_columns(items, tree, ["l_quantity", "l_extendedprice", "l_discount", "l_tax"], pair)
+    return found.select("l_orderkey", "l_linenumber", "value", "model")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from slopefit.functions import formula as fm
-from slopefit.operators.frames import frame_width, score_frame
+from slopefit.operators.frames import formula_columns, frame_width, score_frame
 from conftest import write_tables
 
 FORMULA = {
@@ -186,3 +186,22 @@ def test_score_frame_with_several_methods_equals_separate_calls(spark):
             row = dict(both[(r["k"], method)])
             row.pop("method")
             assert row == r.asDict() or all(_close(row[c], r[c]) if isinstance(r[c], float) else row[c] == r[c] for c in row)
+
+
+def test_formula_columns_keep_rows_and_clashing_names(spark):
+    df = spark.createDataFrame([(1.0, 2.0, "x"), (1.0, 2.0, "x"), (3.0, None, "y"), (0.0, 5.0, None)], "a double, var_0 double, _row string")
+    tree = {"function": "mul", "operands": [{"function": "var_0"}, {"function": "var_1"}]}
+    found = sorted(map(repr, map(tuple, formula_columns(df, tree, ["a", "var_0"]).collect())))
+    # d(ab)/db over d(ab)/da = a / b
+    assert found == sorted(
+        ["(1.0, 2.0, 'x', 2.0, 0.5)"] * 2 + ["(3.0, None, 'y', nan, nan)", "(0.0, 5.0, None, 0.0, 0.0)"]
+    )
+
+
+def test_formula_columns_reject_what_the_columns_cannot_give(spark):
+    df = spark.createDataFrame([(1.0, 2.0, "x")], "a double, b double, name string")
+    for tree, variables, pair in [({"function": "var_2"}, ["a", "b"], (0, 1)), ({"function": "var_0"}, ["a", "name"], (0, 1)), ({"function": "var_0"}, ["a", "b"], (0, 2))]:
+        with pytest.raises(ValueError):
+            formula_columns(df, tree, variables, pair)
+    with pytest.raises(ValueError, match="names of its own"):
+        formula_columns(df, {"function": "var_0"}, ["a", "b"], value="name")
