@@ -165,9 +165,3 @@ def sequence_neighbours(
         local = local.persist(StorageLevel.MEMORY_AND_DISK)
     offsets = bucket_offsets(local, keys, order, values, fan)
     return assemble(local, offsets, keys, values, index)
-
-
-def dense_index(df: DataFrame, keys: Sequence[str], order: str, span: int = DEFAULT_SPAN, index: str = "idx") -> DataFrame:
-    """Only the dense position (no neighbour values)."""
-    out = sequence_neighbours(df, keys, order, [], span=span, index=index)
-    return out.drop("has_prev", "has_next", "_series_rows", BUCKET)

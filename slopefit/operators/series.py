@@ -36,9 +36,9 @@ def good_rows(classified: DataFrame) -> DataFrame:
     return rows.select("file_id", BUCKET, "line_no", "width", "source_tz", "local_ts", *ticks.series_values(F.col("width")))
 
 
-def with_neighbours(rows: DataFrame, span: int = DEFAULT_SPAN, fan: int = DEFAULT_FAN) -> DataFrame:
+def with_neighbours(rows: DataFrame, span: int = DEFAULT_SPAN, fan: int = DEFAULT_FAN, materialize: bool = True) -> DataFrame:
     """Rows already bucketed on ``line_no`` get ``row_idx`` and ``prev_*``/``next_*``."""
-    return sequence_neighbours(rows, ["file_id"], "line_no", SERIES_VALUES, span=span, index="row_idx", bucketed=True, fan=fan)
+    return sequence_neighbours(rows, ["file_id"], "line_no", SERIES_VALUES, span=span, index="row_idx", bucketed=True, fan=fan, materialize=materialize)
 
 
 def quarantine(classified: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from slopefit.operators import series as sr
-from slopefit.operators.sequence import BUCKET, DEFAULT_FAN, DEFAULT_SPAN
+from slopefit.operators.sequence import DEFAULT_FAN, DEFAULT_SPAN
 from slopefit.session import read_table
 from slopefit.sources.lines import parsed_lines
 
@@ -74,10 +74,10 @@ class TickData:
     def quarantine(self) -> DataFrame:
         return sr.quarantine(self.classified)
 
-    def strict(self, zone: str | None = None) -> tuple[DataFrame, DataFrame]:
+    def strict(self, zone: str | None = None, materialize: bool = True) -> tuple[DataFrame, DataFrame]:
         """Strict series with neighbours and the per-file strict table."""
         rows, files = sr.strict_rows(self.parsed, zone)
-        return sr.with_neighbours(rows, self.span, self.fan), files
+        return sr.with_neighbours(rows, self.span, self.fan, materialize), files
 
     @cached_property
     def widths(self) -> DataFrame:
@@ -119,7 +119,3 @@ class TickData:
         if not row or row[0]["width"] is None:
             raise FileNotFoundError(f"file {file_id} is not registered")
         return int(row[0]["width"])
-
-
-def drop_internal(df: DataFrame) -> DataFrame:
-    return df.drop(BUCKET)
