@@ -103,9 +103,9 @@ def _request_facts(body) -> dict:
         out["method"] = "backward"
     elif out["numdiff_raw"] in ("backward", "central"):
         out["method"] = out["numdiff_raw"]
-    if out["has_function"]:
+    if isinstance(obj.get("function"), dict):
         try:
-            node = fm.parse_formula(obj["function"], max_var=fm.MAX_SERIES_VAR)
+            node = fm.parse_formula(obj["function"], max_var=None)
             out["function_json"] = fm.canonical_json(node)
             out["function_max_var"] = fm.max_variable(node)
         except (fm.FormulaError, RecursionError):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slopefit.functions import formula as fm
 from slopefit.functions.udfs import request_facts
 from slopefit.session import read_back, read_stored, read_table, shared_dir, table_dir, write_partitioned
 from slopefit.shipping import ship_package
@@ -89,7 +90,7 @@ def request_rejections(spark: SparkSession, tables_dir: str, reqs: DataFrame | N
         F.when(~F.col("q.is_object") | F.col("q.input_file").isNull() | (evaluate & ~F.col("q.has_function")), F.lit("bad_body"))
         .when(F.col("_path").isNull(), F.lit("no_file"))
         .when(evaluate & F.col("q.method").isNull(), F.lit("bad_method"))
-        .when(evaluate & F.col("q.function_json").isNull(), F.lit("bad_formula"))
+        .when(evaluate & (F.col("q.function_json").isNull() | (F.coalesce("q.function_max_var", F.lit(0)) > fm.MAX_SERIES_VAR)), F.lit("bad_formula"))
     )
     return j.withColumn("reason", reason).drop("_path")
 

@@ -23,8 +23,12 @@ def test_body_fields():
     assert _request_facts(json.dumps({"inputFile": 3, "function": TREE}))["input_file"] is None
     assert not _request_facts('{"inputFile": "a.csv", "function": ')["is_object"]
     assert not _request_facts(None)["is_object"]
-    bad = _request_facts(json.dumps({"inputFile": "a.csv", "function": {"function": "var_17"}}))
-    assert bad["has_function"] and bad["function_json"] is None
+    for invalid in ({"function": "var_x"}, json.dumps(TREE)):
+        bad = _request_facts(json.dumps({"inputFile": "a.csv", "function": invalid}))
+        assert bad["has_function"] and bad["function_json"] is None
+    # a valid tree, though no series has that variable
+    wide = _request_facts(json.dumps({"inputFile": "a.csv", "function": {"function": "var_17"}}))
+    assert (wide["function_json"], wide["function_max_var"]) == ('{"function":"var_17"}', 17)
 
 
 def test_rejection_reasons(spark, tmp_path):
@@ -38,6 +42,7 @@ def test_rejection_reasons(spark, tmp_path):
         6: ("/evaluate", json.dumps({"inputFile": "a.csv", "function": TREE, "numdiff": "central"})),
         7: ("/register", json.dumps({"inputFile": "a.csv"})),
         8: ("/status", None),
+        9: ("/evaluate", json.dumps({"inputFile": "a.csv", "function": {"function": "var_4"}})),
     }
     # Request 6 is logged twice, as the log sometimes does.
     rows = [(i, t, route, body, "c1") for i, (route, body) in bodies.items()] + [(6, t, "/evaluate", bodies[6][1], "c1")]
@@ -45,7 +50,7 @@ def test_rejection_reasons(spark, tmp_path):
         spark, tmp_path, api_requests=(rows, REQUESTS_SCHEMA), tick_files=([tick_file(1, "a.csv")], TICK_FILES_SCHEMA)
     )
     got = {r.request_id: r.reason for r in request_jobs.quarantine_bad_requests(spark, folder, out_dir=str(tmp_path / "q")).collect()}
-    assert got == {1: "bad_body", 2: "bad_body", 3: "no_file", 4: "bad_method", 5: "bad_formula"}
+    assert got == {1: "bad_body", 2: "bad_body", 3: "no_file", 4: "bad_method", 5: "bad_formula", 9: "bad_formula"}
     near = {r.request_id: r.near_file_id for r in request_jobs.unknown_path_requests(spark, folder).collect()}
     assert near == {3: 1}
     dedup = {r.request_id: r.copies for r in request_jobs.dedupe_requests(spark, folder, out_dir=str(tmp_path / "d")).collect()}
