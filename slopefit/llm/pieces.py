@@ -7,6 +7,7 @@ so no merge crosses a single space between two words.
 from __future__ import annotations
 
 import functools
+import heapq
 import re
 from collections.abc import Iterator
 
@@ -17,13 +18,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopefit.llm.tables import to_lists
+from slopefit.llm.tables import forget_long, to_lists
 from slopefit.shipping import ship_package
 
 MARK = "▁"  # stands for a space inside pieces
 LITERAL = "\udc81"  # stands for a MARK that is in the text itself; no valid text holds it
 CHUNK_BYTES = 1 << 20
 MEMO_WORDS = 250_000
+LONG_WORD = 256  # symbols from which a word is merged by itself
 _BOUNDARY = re.compile(f"(?<=[^ {MARK}]) (?=[^ {MARK}])")
 
 
@@ -76,6 +78,7 @@ def token_counts(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
                 new = list({w for words in split for w in words if w not in known})
                 known.update(zip(new, map(len, library.encode(new, num_threads=1))))
                 counts += [sum(map(known.__getitem__, words)) for words in split]
+                forget_long(known, new)
                 if len(known) > MEMO_WORDS:
                     known.clear()
             yield pa.array(counts, pa.int64())
@@ -88,7 +91,8 @@ def token_counts(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
 class MergeEncoder:
     """Byte-pair merges of a SentencePiece model, each candidate skipped with a chance settled by a keyed hash.
 
-    Many words are merged side by side: each round takes the first candidate from every word's agenda.
+    Many words are merged side by side: each round takes the first candidate from every word's agenda. A long word,
+    such as a text without spaces, has a heap for its agenda, so that its time doesn't grow with the square of its length.
     """
 
     def __init__(self, model: bytes, dropout: float, seed: int):
@@ -120,6 +124,35 @@ class MergeEncoder:
         ids = [[n] if n < self.size else [self.bytes[b] for b in chars[n].replace(LITERAL, MARK).encode()] for n in symbols]
         return np.array([i for group in ids for i in group], np.int32).tobytes()
 
+    def _merged_alone(self, symbols: np.ndarray, key: int) -> list[int]:
+        """Symbols of one word after its merges; the same as merging it beside others."""
+        found = self._agenda(symbols[:-1], symbols[1:])
+        at = np.flatnonzero(found >= 0)
+        found = found[at]
+        agenda = list(zip((self.ranks[found] << 32 | at).tolist(), symbols[at].tolist(), symbols[at + 1].tolist(), self.merged[found].tolist()))
+        heapq.heapify(agenda)
+        now, n = symbols.tolist(), len(symbols)
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        while agenda:
+            order, left, right, merged = heapq.heappop(agenda)
+            at = order & 0xFFFFFFFF
+            gone = after[at]
+            if now[at] != left or gone == n or now[gone] != right:
+                continue  # a merge nearby has changed this pair
+            chance = (key ^ (left << 32 | right) ^ at << 50) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF
+            if chance >> 32 < self.skipped:
+                continue
+            now[at], now[gone], after[at] = merged, -1, after[gone]
+            if after[at] < n:
+                before[after[at]] = at
+            for place in (before[at], at):
+                if place >= 0 and after[place] < n:
+                    left, right = now[place], now[after[place]]
+                    hit = int(self.pairs.searchsorted(left << 32 | right))
+                    if hit < len(self.pairs) and self.pairs[hit] == left << 32 | right:
+                        heapq.heappush(agenda, (int(self.ranks[hit]) << 32 | place, left, right, int(self.merged[hit])))
+        return [s for s in now if s >= 0]
+
     def words(self, words: list[str], variant: int) -> list[bytes]:
         """Ids (32-bit, as bytes) of each word and the space before it. Candidates go best score first, then leftmost."""
         if not words:
@@ -138,6 +171,14 @@ class MergeEncoder:
         first = np.where(np.append(found, -1) >= 0, self.ranks[np.append(found, 0)] << 32 | places, none)
         first[np.cumsum(lengths) - 1] = none
         done: list[bytes] = [b""] * len(words)
+        long = lengths > LONG_WORD
+        if long.any():
+            ends = np.cumsum(lengths)
+            for i in np.flatnonzero(long).tolist():
+                done[i] = self._spelt(self._merged_alone(symbols[ends[i] - lengths[i] : ends[i]], int(keys[i])), spelt)
+            stay = np.repeat(~long, lengths)
+            symbols, places, first = symbols[stay], places[stay], first[stay]
+            numbers, lengths, keys = numbers[~long], lengths[~long], keys[~long]
         while len(numbers):
             starts = np.cumsum(lengths) - lengths
             best = np.minimum.reduceat(first, starts)
@@ -197,10 +238,13 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
                 split = [(_BOUNDARY.split(t) if MARK in t else safe_parts(t)) if t else [] for t in chunk]
                 picked = keys.slice(at, len(chunk)).to_pylist()
                 at += len(chunk)
+                fresh = []
                 for variant, memo in enumerate(known):
-                    new = list({w for words, v in zip(split, picked) if v == variant for w in words if w not in memo})
-                    memo.update(zip(new, encoder.words(new, variant)))
+                    fresh.append(list({w for words, v in zip(split, picked) if v == variant for w in words if w not in memo}))
+                    memo.update(zip(fresh[-1], encoder.words(fresh[-1], variant)))
                 rows += [np.frombuffer(b"".join(map(known[v].__getitem__, words)), np.int32) for words, v in zip(split, picked)]
+                for memo, new in zip(known, fresh):
+                    forget_long(memo, new)
                 if sum(map(len, known)) > MEMO_WORDS:
                     for memo in known:
                         memo.clear()

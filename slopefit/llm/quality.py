@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopefit.llm.tables import lists_of, to_lists
+from slopefit.llm.tables import forget_long, lists_of, to_lists
 from slopefit.shipping import ship_package
 
 BUCKETS = 1 << 18
@@ -40,9 +40,11 @@ class ShapeGrams:
             return np.zeros(0, np.int32)
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
-        for word in {w for w in words if w not in self.memo}:
+        new = {w for w in words if w not in self.memo}
+        for word in new:
             self.memo[word] = word_shape(word)
         shapes = np.fromiter(map(self.memo.__getitem__, words), np.uint64, len(words))
+        forget_long(self.memo, new)
         shapes[1:][np.fromiter(map(str.__eq__, words[1:], words), bool, len(words) - 1)] = 1
         grams, found = shapes * _MIX, []
         for n in range(3):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,12 @@ def in_bytes(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20
             yield batch.slice(lo, hi - lo)
 
 
+def forget_long(memo: dict, words: Iterable[str], longest: int = 256) -> None:
+    """Drop new ``words`` of more than ``longest`` characters from ``memo``, which is bounded by their number alone."""
+    for word in [w for w in words if len(w) > longest]:
+        memo.pop(word, None)
+
+
 def grouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Runs of rows with equal integer ``keys``, from batches sorted by them; one run is held at a time."""
     held: list[pa.RecordBatch] = []

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopefit.llm.quality import labelled_sample
-from slopefit.llm.tables import lists_of, to_lists
+from slopefit.llm.tables import forget_long, lists_of, to_lists
 from slopefit.shipping import ship_package
 
 BUCKETS = 1 << 18
@@ -51,9 +51,12 @@ class SentenceModel:
     def _known(self, tokens: list[str]) -> np.ndarray:
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
-        for token in {t for t in tokens if t not in self.memo}:
+        new = {t for t in tokens if t not in self.memo}
+        for token in new:
             self.memo[token] = np.nan if token in ".!?\n" else float(self.weights[list(word_features(token))].sum())
-        return np.fromiter(map(self.memo.__getitem__, tokens), float, len(tokens))
+        found = np.fromiter(map(self.memo.__getitem__, tokens), float, len(tokens))
+        forget_long(self.memo, new)
+        return found
 
     def score(self, text: str | None) -> float:
         """Chance that at least one sentence is toxic."""
