@@ -21,6 +21,7 @@ import hashlib
 import json
 import math
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -89,8 +90,8 @@ def _constant_node(text: str) -> tuple:
     return ("const", float(text), text)
 
 
-def _build(node: dict, max_var: int | None) -> tuple:
-    """Build one validated node, checking it before its operands (depth first)."""
+def _checked_node(node: dict, max_var: int | None) -> tuple | str:
+    """The finished node of a leaf, or the name of an operator with a fitting number of operands."""
     if "function" not in node or node["function"] is None:
         raise FormulaError("no_function", "a node has no function")
     name = node["function"]
@@ -106,7 +107,7 @@ def _build(node: dict, max_var: int | None) -> tuple:
             raise FormulaError("bad_arity", f"{name} takes one operand, got {len(operands)}")
         if not operands:
             raise FormulaError("bad_arity", f"{name} needs at least one operand")
-        return (name, tuple(_build(child, max_var) for child in operands))
+        return name
     match = _VARIABLE_RE.match(name)
     if match:
         index = int(match.group(1))
@@ -122,24 +123,44 @@ def _build(node: dict, max_var: int | None) -> tuple:
     raise FormulaError("unknown_name", f"unknown function {name!r}")
 
 
+def build_formula(obj: Any, max_var: int | None = MAX_SERIES_VAR) -> tuple:
+    """The tree of a formula decoded by :func:`decode_json`; nodes are checked before their operands, left to right."""
+    _check_shape(obj)
+    waiting: list[tuple[dict, str | None]] = [(obj, None)]
+    built: list[tuple] = []
+    while waiting:
+        node, operator = waiting.pop()
+        if operator is not None:
+            n = len(node["operands"])
+            built[-n:] = [(operator, tuple(built[-n:]))]
+            continue
+        found = _checked_node(node, max_var)
+        if isinstance(found, tuple):
+            built.append(found)
+        else:
+            waiting.append((node, found))
+            waiting.extend((child, None) for child in reversed(node["operands"]))
+    return built[0]
+
+
 def parse_formula(tree: Any, max_var: int | None = MAX_SERIES_VAR) -> tuple:
     """Validate a formula given as JSON text or a decoded object; return its tree.
 
     ``max_var`` caps variable indices (``None`` for no cap). Raises
     :class:`FormulaError` with a reason code: ``null_tree``, ``bad_json``,
-    ``no_function``, ``unknown_name`` or ``bad_arity``.
+    ``no_function``, ``unknown_name`` or ``bad_arity``. Text nested deeper than
+    Python's JSON decoder goes, several thousand operators, is ``bad_json``.
     """
     if tree is None:
         raise FormulaError("null_tree", "the formula is null")
     if isinstance(tree, str):
         try:
             obj = decode_json(tree)
-        except ValueError as exc:
+        except (ValueError, RecursionError) as exc:
             raise FormulaError("bad_json", str(exc)) from None
     else:
         obj = _from_python(tree)
-    _check_shape(obj)
-    return _build(obj, max_var)
+    return build_formula(obj, max_var)
 
 
 def _from_python(obj: Any) -> Any:
@@ -158,15 +179,43 @@ def _from_python(obj: Any) -> Any:
 # ---------------------------------------------------------------- tree facts
 
 
+def fold(node: tuple, leaf: Callable[[tuple], Any], join: Callable[[tuple, list], Any]) -> Any:
+    """Work a tree out from its leaves up: ``leaf(node)``, then ``join(node, results of its operands)``.
+
+    It doesn't recurse, so trees may be deeper than Python's call stack.
+    """
+    waiting, results = [(node, False)], []
+    while waiting:
+        current, ready = waiting.pop()
+        if current[0] in ("var", "const"):
+            results.append(leaf(current))
+        elif ready:
+            n = len(current[1])
+            results[-n:] = [join(current, results[-n:])]
+        else:
+            waiting.append((current, True))
+            waiting.extend((child, False) for child in reversed(current[1]))
+    return results[0]
+
+
 def canonical_json(node: tuple) -> str:
     """Compact JSON with a fixed key order; constants keep their source text."""
-    kind = node[0]
-    if kind == "var":
-        return '{"function":"%s"}' % (node[2] if len(node) > 2 else f"var_{node[1]}")
-    if kind == "const":
-        return '{"function":%s}' % node[2]
-    inner = ",".join(canonical_json(child) for child in node[1])
-    return '{"function":"%s","operands":[%s]}' % (kind, inner)
+    parts: list[str] = []
+    waiting: list[tuple | str] = [node]
+    while waiting:
+        current = waiting.pop()
+        if isinstance(current, str):
+            parts.append(current)
+        elif current[0] == "var":
+            parts.append('{"function":"%s"}' % (current[2] if len(current) > 2 else f"var_{current[1]}"))
+        elif current[0] == "const":
+            parts.append('{"function":%s}' % current[2])
+        else:
+            parts.append('{"function":"%s","operands":[' % current[0])
+            waiting.append("]}")
+            for i, child in enumerate(reversed(current[1])):
+                waiting += [",", child] if i else [child]
+    return "".join(parts)
 
 
 def formula_key(node: tuple, method: str) -> str:
@@ -175,14 +224,7 @@ def formula_key(node: tuple, method: str) -> str:
 
 
 def variables(node: tuple) -> set[int]:
-    if node[0] == "var":
-        return {node[1]}
-    if node[0] == "const":
-        return set()
-    out: set[int] = set()
-    for child in node[1]:
-        out |= variables(child)
-    return out
+    return fold(node, lambda leaf: {leaf[1]} if leaf[0] == "var" else set(), lambda _, found: set().union(*found))
 
 
 def max_variable(node: tuple) -> int | None:
@@ -191,15 +233,11 @@ def max_variable(node: tuple) -> int | None:
 
 
 def node_count(node: tuple) -> int:
-    if node[0] in ("var", "const"):
-        return 1
-    return 1 + sum(node_count(child) for child in node[1])
+    return fold(node, lambda _: 1, lambda _, counts: 1 + sum(counts))
 
 
 def depth(node: tuple) -> int:
-    if node[0] in ("var", "const"):
-        return 1
-    return 1 + max(depth(child) for child in node[1])
+    return fold(node, lambda _: 1, lambda _, depths: 1 + max(depths))
 
 
 def terms(node: tuple) -> list[str]:
@@ -244,34 +282,26 @@ def derivative(node: tuple, by: int) -> tuple:
     operand differentiated in its own position; quotients as a left fold of
     ``(b*a' - a*b') / (b*b)``; the chain rule for sin, cos, tan and exp.
     """
-    kind = node[0]
-    if kind == "var":
-        return ONE if node[1] == by else ZERO
-    if kind == "const":
-        return ZERO
-    ops = node[1]
-    if kind == "plus":
-        return ("plus", tuple(derivative(c, by) for c in ops))
-    if kind == "minus":
-        return ("minus", tuple(derivative(c, by) for c in ops))
+    return fold(node, lambda leaf: ONE if leaf[:2] == ("var", by) else ZERO, _operator_derivative)
+
+
+def _operator_derivative(node: tuple, slopes: list[tuple]) -> tuple:
+    """Derivative of an operator, given those of its operands."""
+    kind, ops = node
+    if kind in ("plus", "minus"):
+        return (kind, tuple(slopes))
     if kind == "mul":
         if len(ops) == 1:
-            return ("mul", (derivative(ops[0], by),))
-        terms_ = []
-        for i in range(len(ops)):
-            factors = ops[:i] + (derivative(ops[i], by),) + ops[i + 1:]
-            terms_.append(("mul", factors))
-        return ("plus", tuple(terms_))
+            return ("mul", (slopes[0],))
+        return ("plus", tuple(("mul", ops[:i] + (slope,) + ops[i + 1:]) for i, slope in enumerate(slopes)))
     if kind == "div":
-        acc, acc_d = ops[0], derivative(ops[0], by)
-        for b in ops[1:]:
-            b_d = derivative(b, by)
+        acc, acc_d = ops[0], slopes[0]
+        for b, b_d in zip(ops[1:], slopes[1:]):
             numerator = ("minus", (("mul", (b, acc_d)), ("mul", (acc, b_d))))
             acc_d = ("div", (numerator, ("mul", (b, b))))
             acc = ("div", (acc, b))
         return acc_d
-    u = ops[0]
-    u_d = derivative(u, by)
+    u, u_d = ops[0], slopes[0]
     if kind == "sin":
         return ("mul", (("cos", (u,)), u_d))
     if kind == "cos":
@@ -296,27 +326,14 @@ def apply_numpy(kind: str, vals: list[np.ndarray], n: int) -> np.ndarray:
     return {"sin": np.sin, "cos": np.cos, "tan": np.tan, "exp": np.exp}[kind](vals[0])
 
 
-def evaluate_numpy(node: tuple, columns: dict[int, np.ndarray], n: int, memo: dict | None = None) -> np.ndarray:
-    """Evaluate a tree over float64 arrays with IEEE semantics.
+def evaluate_numpy(node: tuple, columns: dict[int, np.ndarray], n: int) -> np.ndarray:
+    """Evaluate a tree over float64 arrays with IEEE semantics; ``columns`` maps a variable index to its array."""
+
+    def leaf(found: tuple) -> np.ndarray:
+        return columns[found[1]] if found[0] == "var" else np.full(n, found[1], dtype=np.float64)
 
-    ``columns`` maps a variable index to its array. Shared subtrees are computed
-    once through ``memo``.
-    """
-    if memo is None:
-        memo = {}
-    hit = memo.get(node)
-    if hit is not None:
-        return hit
-    kind = node[0]
     with np.errstate(all="ignore"):
-        if kind == "var":
-            out = columns[node[1]]
-        elif kind == "const":
-            out = np.full(n, node[1], dtype=np.float64)
-        else:
-            out = apply_numpy(kind, [evaluate_numpy(c, columns, n, memo) for c in node[1]], n)
-    memo[node] = out
-    return out
+        return fold(node, leaf, lambda operator, values: apply_numpy(operator[0], values, n))
 
 
 def evaluate_scalar(node: tuple, row: dict[int, float]) -> float:
@@ -343,8 +360,6 @@ def inspect_formula(tree: Any, max_var: int | None = None) -> FormulaFacts:
         node = parse_formula(tree, max_var=max_var)
     except FormulaError as exc:
         return FormulaFacts(False, exc.reason, None, None, None, None)
-    except RecursionError:
-        return FormulaFacts(False, "bad_json", None, None, None, None)
     return FormulaFacts(True, None, canonical_json(node), max_variable(node), node_count(node), depth(node))
 
 

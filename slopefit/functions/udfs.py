@@ -36,8 +36,6 @@ def _formula_facts(text) -> dict:
         node = fm.parse_formula(text, max_var=None)
     except fm.FormulaError as exc:
         return {"valid": False, "reason": exc.reason, "canonical": None, "max_var": None, "n_nodes": None, "depth": None, "terms": None}
-    except RecursionError:
-        return {"valid": False, "reason": "bad_json", "canonical": None, "max_var": None, "n_nodes": None, "depth": None, "terms": None}
     return {
         "valid": True,
         "reason": None,
@@ -105,10 +103,10 @@ def _request_facts(body) -> dict:
         out["method"] = out["numdiff_raw"]
     if isinstance(obj.get("function"), dict):
         try:
-            node = fm.parse_formula(obj["function"], max_var=None)
+            node = fm.build_formula(obj["function"], max_var=None)
             out["function_json"] = fm.canonical_json(node)
             out["function_max_var"] = fm.max_variable(node)
-        except (fm.FormulaError, RecursionError):
+        except fm.FormulaError:
             pass
     out["extra_keys"] = sorted(k for k in obj if k not in _REQUEST_KEYS)
     return out

@@ -74,31 +74,41 @@ class Program:
         self.ops: list[tuple] = []
         self.compiled: dict[str, tuple[int, int]] = {}
 
-    def add(self, node: tuple, seen: dict[int, int] | None = None) -> int:
-        seen = {} if seen is None else seen
-        hit = seen.get(id(node))
-        if hit is not None:
-            return hit
-        kind = node[0]
-        if kind in ("var", "const"):
-            key = (kind, node[1])
-        else:
-            key = (kind, tuple(self.add(c, seen) for c in node[1]))
-        op = self.index.setdefault(key, len(self.ops))
-        if op == len(self.ops):
-            self.ops.append(key)
-        seen[id(node)] = op
-        return op
+    def add(self, node: tuple) -> int:
+        """The operation that computes ``node``; its subtrees are added before it."""
+        seen: dict[int, int] = {}
+        waiting = [node]
+        while waiting:
+            current = waiting[-1]
+            leaf = current[0] in ("var", "const")
+            missing = [] if leaf else [c for c in current[1] if id(c) not in seen]
+            if missing:
+                waiting += missing
+                continue
+            waiting.pop()
+            key = (current[0], current[1] if leaf else tuple(seen[id(c)] for c in current[1]))
+            op = self.index.setdefault(key, len(self.ops))
+            if op == len(self.ops):
+                self.ops.append(key)
+            seen[id(current)] = op
+        return seen[id(node)]
 
     def evaluate(self, op: int, cols: dict[int, np.ndarray], n: int, cache: dict[int, np.ndarray]) -> np.ndarray:
-        if op not in cache:
-            kind, arg = self.ops[op]
-            if kind == "var":
-                cache[op] = cols[arg]
-            elif kind == "const":
-                cache[op] = np.full(n, arg, dtype=np.float64)
-            else:
-                cache[op] = fm.apply_numpy(kind, [self.evaluate(c, cols, n, cache) for c in arg], n)
+        """Values of ``op``; those of every operation it needs are kept in ``cache``."""
+        waiting = [op]
+        while waiting:
+            kind, arg = self.ops[waiting[-1]]
+            leaf = kind in ("var", "const")
+            missing = [] if leaf else [c for c in arg if c not in cache]
+            if missing:
+                waiting += missing
+                continue
+            current = waiting.pop()
+            if current not in cache:
+                if leaf:
+                    cache[current] = cols[arg] if kind == "var" else np.full(n, arg, dtype=np.float64)
+                else:
+                    cache[current] = fm.apply_numpy(kind, [cache[c] for c in arg], n)
         return cache[op]
 
     def slopes(self, cols: dict[int, np.ndarray]) -> Callable[[str], np.ndarray]:

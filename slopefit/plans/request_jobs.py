@@ -130,8 +130,8 @@ def requests_per_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = parse_requests(spark, tables_dir).where(F.col("input_file").isNotNull())
     known = read_table(spark, tables_dir, "tick_files").select(F.col("path").alias("input_file")).distinct().withColumn("known", F.lit(True))
     agg = p.groupBy("input_file").agg(
-        F.count_distinct(F.when(F.col("route") == "/register", F.col("request_id"))).alias("registers"),
-        F.count_distinct(F.when(F.col("route") == "/evaluate", F.col("request_id"))).alias("evaluates"),
+        F.count(F.when(F.col("route") == "/register", F.col("request_id"))).alias("registers"),
+        F.count(F.when(F.col("route") == "/evaluate", F.col("request_id"))).alias("evaluates"),
         F.count_distinct(F.when(F.col("route") == "/evaluate", F.col("function_json"))).alias("formulas"),
         F.min("received_at").alias("first_at"),
         F.max("received_at").alias("last_at"),
@@ -144,9 +144,12 @@ def requests_per_path(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def numdiff_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Slope methods asked for by evaluate requests, as sent, with the effective method."""
+    """Slope methods asked for by evaluate requests, as sent, with the effective method.
+
+    Requests that name none share a row with those whose method is not a string; its method is the default.
+    """
     p = parse_requests(spark, tables_dir).where((F.col("route") == "/evaluate") & F.col("is_object"))
-    return p.groupBy("numdiff_raw").agg(F.first("method").alias("method"), F.count_distinct("request_id").alias("requests"))
+    return p.groupBy("numdiff_raw").agg(F.max("method").alias("method"), F.count("request_id").alias("requests"))
 
 
 def files_never_requested(spark: SparkSession, tables_dir: str) -> DataFrame:
