@@ -105,14 +105,19 @@ class MergeEncoder:
         # characters get the numbers from ``size`` on unless they are pieces themselves
         self.size = library.vocab_size()
         self.chars = {c: ids[c] for c in ids if len(c) == 1}
-        merges = [(self._char(p[:k]) if k == 1 else ids.get(p[:k]), self._char(p[k:]) if k == len(p) - 1 else ids.get(p[k:]), order[i], i) for p, i in ids.items() for k in range(1, len(p))]
-        table = np.array(sorted((a << 32 | b, rank, i) for a, b, rank, i in merges if a is not None and b is not None), np.int64).reshape(-1, 3)
-        self.pairs, self.ranks, self.merged = table.T.copy()
+        halves = ((self._half(p[:k], ids), self._half(p[k:], ids), order[i], i) for p, i in ids.items() for k in range(1, len(p)))
+        known = ((a << 32 | b, rank, i) for a, b, rank, i in halves if a is not None and b is not None)
+        table = np.fromiter(known, np.dtype((np.int64, 3))).reshape(-1, 3)
+        self.pairs, self.ranks, self.merged = table[np.argsort(table[:, 0])].T.copy()
         self.skipped, self.seed = int(dropout * (1 << 32)), seed
 
     def _char(self, char: str) -> int:
         return self.chars.setdefault(char, self.size + len(self.chars))
 
+    def _half(self, part: str, ids: dict[str, int]) -> int | None:
+        """The symbol that a part of a piece is before the merge, or None if no merge makes it."""
+        return self._char(part) if len(part) == 1 else ids.get(part)
+
     def _agenda(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Index of each pair among the merges, or -1."""
         wanted = left << 32 | right
@@ -231,10 +236,11 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
     model = read_model(model_path)
 
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        pa.default_memory_pool().release_unused()  # what earlier tasks left in this worker
         encoder, known = _encoder(model, dropout, seed, variants)
         for texts, keys in batches:
-            rows, at = [], 0
-            for chunk in chunks(texts):
+            at = 0
+            for chunk in chunks(texts, CHUNK_BYTES // 4):  # merging holds many numbers for each character
                 split = [(_BOUNDARY.split(t) if MARK in t else safe_parts(t)) if t else [] for t in chunk]
                 picked = keys.slice(at, len(chunk)).to_pylist()
                 at += len(chunk)
@@ -242,13 +248,12 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
                 for variant, memo in enumerate(known):
                     fresh.append(list({w for words, v in zip(split, picked) if v == variant for w in words if w not in memo}))
                     memo.update(zip(fresh[-1], encoder.words(fresh[-1], variant)))
-                rows += [np.frombuffer(b"".join(map(known[v].__getitem__, words)), np.int32) for words, v in zip(split, picked)]
+                yield to_lists([np.frombuffer(b"".join(map(known[v].__getitem__, words)), np.int32) for words, v in zip(split, picked)], pa.int32())
                 for memo, new in zip(known, fresh):
                     forget_long(memo, new)
                 if sum(map(len, known)) > MEMO_WORDS:
                     for memo in known:
                         memo.clear()
-            yield to_lists(rows, pa.int32())
 
     variant = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(variants)).cast("int")
     ids = F.arrow_udf(encode, "array<int>")("text", variant)
