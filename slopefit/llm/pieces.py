@@ -1,20 +1,20 @@
 """SentencePiece models: token counts, encodings varied by merge dropout, and lossless decoding.
 
-Words are encoded apart and remembered, which is exact: a piece has the space marker only at its start,
-so no merge crosses a single space between two words.
+Words are encoded apart, which is exact: a piece has the space marker only at its start, so no merge crosses
+a single space between two words. What is remembered of a word is only its count or its encoding without dropout.
 """
 
 from __future__ import annotations
 
 import functools
 import heapq
+import itertools
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +26,7 @@ LITERAL = "\udc81"  # stands for a MARK that is in the text itself; no valid tex
 CHUNK_BYTES = 1 << 20
 MEMO_WORDS = 250_000
 LONG_WORD = 256  # symbols from which a word is merged by itself
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 _BOUNDARY = re.compile(f"(?<=[^ {MARK}]) (?=[^ {MARK}])")
 
 
@@ -88,8 +89,15 @@ def token_counts(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
     return counted.withColumns({"n_bytes": size, "over_limit": F.col("n_tokens") > limit})
 
 
+def mixed(keys: np.ndarray) -> np.ndarray:
+    """64-bit keys scrambled, so that neighbouring ones have nothing in common (the finish of SplitMix64)."""
+    keys = (keys ^ keys >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ keys >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return keys ^ keys >> np.uint64(31)
+
+
 class MergeEncoder:
-    """Byte-pair merges of a SentencePiece model, each candidate skipped with a chance settled by a keyed hash.
+    """Byte-pair merges of a SentencePiece model, each candidate skipped with the chance ``dropout``, settled by a word's key.
 
     Many words are merged side by side: each round takes the first candidate from every word's agenda. A long word,
     such as a text without spaces, has a heap for its agenda, so that its time doesn't grow with the square of its length.
@@ -109,7 +117,16 @@ class MergeEncoder:
         known = ((a << 32 | b, rank, i) for a, b, rank, i in halves if a is not None and b is not None)
         table = np.fromiter(known, np.dtype((np.int64, 3))).reshape(-1, 3)
         self.pairs, self.ranks, self.merged = table[np.argsort(table[:, 0])].T.copy()
-        self.skipped, self.seed = int(dropout * (1 << 32)), seed
+        self.dropout, self.step = dropout, np.uint64((2 * seed + 1) * int(_STEP) & 0xFFFFFFFFFFFFFFFF)
+
+    def draw(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys for the next draw, and how many candidates each word takes before it skips one."""
+        keys = mixed(keys + self.step)
+        if not self.dropout:
+            return keys, np.full(len(keys), np.inf)
+        even = ((keys >> np.uint64(11)).astype(np.float64) + 1) / (1 << 53)
+        with np.errstate(divide="ignore"):
+            return keys, np.floor(np.log(even) / np.log1p(-self.dropout))
 
     def _char(self, char: str) -> int:
         return self.chars.setdefault(char, self.size + len(self.chars))
@@ -129,8 +146,8 @@ class MergeEncoder:
         ids = [[n] if n < self.size else [self.bytes[b] for b in chars[n].replace(LITERAL, MARK).encode()] for n in symbols]
         return np.array([i for group in ids for i in group], np.int32).tobytes()
 
-    def _merged_alone(self, symbols: np.ndarray, key: int) -> list[int]:
-        """Symbols of one word after its merges; the same as merging it beside others."""
+    def _merged_alone(self, symbols: np.ndarray, key: np.ndarray, skip: float) -> list[int]:
+        """Symbols of one word after its merges; the same as merging it beside others. ``skip`` is the first candidate to skip."""
         found = self._agenda(symbols[:-1], symbols[1:])
         at = np.flatnonzero(found >= 0)
         found = found[at]
@@ -138,14 +155,17 @@ class MergeEncoder:
         heapq.heapify(agenda)
         now, n = symbols.tolist(), len(symbols)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        turn = -1
         while agenda:
             order, left, right, merged = heapq.heappop(agenda)
             at = order & 0xFFFFFFFF
             gone = after[at]
             if now[at] != left or gone == n or now[gone] != right:
                 continue  # a merge nearby has changed this pair
-            chance = (key ^ (left << 32 | right) ^ at << 50) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF
-            if chance >> 32 < self.skipped:
+            turn += 1
+            if turn == skip:
+                key, more = self.draw(key)
+                skip = turn + 1 + float(more[0])
                 continue
             now[at], now[gone], after[at] = merged, -1, after[gone]
             if after[at] < n:
@@ -158,8 +178,11 @@ class MergeEncoder:
                         heapq.heappush(agenda, (int(self.ranks[hit]) << 32 | place, left, right, int(self.merged[hit])))
         return [s for s in now if s >= 0]
 
-    def words(self, words: list[str], variant: int) -> list[bytes]:
-        """Ids (32-bit, as bytes) of each word and the space before it. Candidates go best score first, then leftmost."""
+    def words(self, words: list[str], keys: np.ndarray | int | None) -> list[bytes]:
+        """Ids (32-bit, as bytes) of each word and the space before it. Candidates go best score first, then leftmost.
+
+        ``keys`` has a number for each word, or one for all, that settles which candidates are skipped; with None none is.
+        """
         if not words:
             return []
         marked = [MARK + w.replace(MARK, LITERAL).replace(" ", MARK) for w in words]
@@ -169,7 +192,10 @@ class MergeEncoder:
         symbols = np.fromiter(map(self.chars.__getitem__, text), np.int64, len(text))
         lengths = np.fromiter(map(len, marked), np.int64, len(words))
         spelt = {n: c for c, n in self.chars.items() if n >= self.size}
-        keys = np.fromiter((xxhash.xxh3_64_intdigest(w.encode(), self.seed * 1_000_003 + variant) for w in words), np.uint64, len(words))
+        if keys is None:
+            keys, skip = np.zeros(len(words), np.uint64), np.full(len(words), np.inf)
+        else:
+            keys, skip = self.draw(np.full(len(words), keys, np.uint64))
         numbers, places = np.arange(len(words)), np.arange(len(symbols)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         none = np.iinfo(np.int64).max
         found = self._agenda(symbols[:-1], symbols[1:])
@@ -180,11 +206,13 @@ class MergeEncoder:
         if long.any():
             ends = np.cumsum(lengths)
             for i in np.flatnonzero(long).tolist():
-                done[i] = self._spelt(self._merged_alone(symbols[ends[i] - lengths[i] : ends[i]], int(keys[i])), spelt)
+                done[i] = self._spelt(self._merged_alone(symbols[ends[i] - lengths[i] : ends[i]], keys[i : i + 1], float(skip[i])), spelt)
             stay = np.repeat(~long, lengths)
             symbols, places, first = symbols[stay], places[stay], first[stay]
-            numbers, lengths, keys = numbers[~long], lengths[~long], keys[~long]
+            numbers, lengths, keys, skip = numbers[~long], lengths[~long], keys[~long], skip[~long]
+        turn = -1
         while len(numbers):
+            turn += 1  # every word left takes one candidate a turn
             starts = np.cumsum(lengths) - lengths
             best = np.minimum.reduceat(first, starts)
             over = best == none
@@ -195,13 +223,15 @@ class MergeEncoder:
                     done[number] = self._spelt(symbols[start : start + length].tolist(), spelt) if odd else raw[4 * start : 4 * (start + length)]
                 stay = np.repeat(~over, lengths)
                 symbols, places, first = symbols[stay], places[stay], first[stay]
-                numbers, lengths, best, keys = numbers[~over], lengths[~over], best[~over], keys[~over]
+                numbers, lengths, best, keys, skip = numbers[~over], lengths[~over], best[~over], keys[~over], skip[~over]
                 if not len(numbers):
                     break
                 starts = np.cumsum(lengths) - lengths
             at = np.flatnonzero(first == np.repeat(best, lengths))  # one for each word: places differ
-            chance = (keys ^ (symbols[at] << 32 | symbols[at + 1]).view(np.uint64) ^ places[at].view(np.uint64) << np.uint64(50)) * np.uint64(0x9E3779B97F4A7C15)
-            merge = (chance >> np.uint64(32)).astype(np.int64) >= self.skipped
+            merge = skip != turn
+            if not merge.all():
+                keys[~merge], more = self.draw(keys[~merge])
+                skip[~merge] = turn + 1 + more
             first[at[~merge]] = none
             at, ends = at[merge], (starts + lengths)[merge]
             begins = starts[merge]
@@ -219,44 +249,51 @@ class MergeEncoder:
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(model: bytes, dropout: float, seed: int, variants: int) -> tuple[MergeEncoder, list[dict[str, bytes]]]:
-    """An encoder and the words it has cut so far, which a worker process keeps for its next tasks."""
-    return MergeEncoder(model, dropout, seed), [{} for _ in range(variants)]
+def _encoder(model: bytes, dropout: float, seed: int) -> tuple[MergeEncoder, dict[str, bytes]]:
+    """An encoder and the words it has encoded without dropout, which a worker process keeps for its next tasks."""
+    return MergeEncoder(model, dropout, seed), {}
 
 
-def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 5, variants: int = 2) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 5) -> DataFrame:
     """``docs`` with ``ids``: every whole text as SentencePiece ids, with merges dropped at the rate ``dropout``.
 
     ``docs`` needs ``doc_id`` and ``text``; its rows and other columns stay. Which candidates are skipped depends on
-    ``seed``, the word and one of ``variants`` keys that the document's id picks, so reruns agree while a word
-    is cut differently in different documents. Without dropout the ids are the library's own, except that
-    a U+2581 in a text is spelt in bytes, to tell it from a space. Null stays null; an empty text has no ids.
+    ``seed``, the document's id and the word's place in the text, so reruns agree while every occurrence of a word is
+    varied by itself. Without dropout the ids are the library's own, except that a U+2581 in a text is spelt in
+    bytes, to tell it from a space. Null stays null; an empty text has no ids.
     """
     ship_package(docs.sparkSession)
     model = read_model(model_path)
 
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         pa.default_memory_pool().release_unused()  # what earlier tasks left in this worker
-        encoder, known = _encoder(model, dropout, seed, variants)
-        for texts, keys in batches:
+        encoder, known = _encoder(model, dropout, seed)
+        for texts, ids in batches:
             at = 0
             for chunk in chunks(texts, CHUNK_BYTES // 4):  # merging holds many numbers for each character
                 split = [(_BOUNDARY.split(t) if MARK in t else safe_parts(t)) if t else [] for t in chunk]
-                picked = keys.slice(at, len(chunk)).to_pylist()
+                words = list(itertools.chain.from_iterable(split))
+                counts = np.fromiter(map(len, split), np.int64, len(split))
+                ends = np.cumsum(counts)
+                places = np.arange(len(words)) - np.repeat(ends - counts, counts)
+                of = ids.slice(at, len(chunk)).to_numpy(zero_copy_only=False).view(np.uint64)
                 at += len(chunk)
-                fresh = []
-                for variant, memo in enumerate(known):
-                    fresh.append(list({w for words, v in zip(split, picked) if v == variant for w in words if w not in memo}))
-                    memo.update(zip(fresh[-1], encoder.words(fresh[-1], variant)))
-                yield to_lists([np.frombuffer(b"".join(map(known[v].__getitem__, words)), np.int32) for words, v in zip(split, picked)], pa.int32())
-                for memo, new in zip(known, fresh):
-                    forget_long(memo, new)
-                if sum(map(len, known)) > MEMO_WORDS:
-                    for memo in known:
-                        memo.clear()
-
-    variant = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(variants)).cast("int")
-    ids = F.arrow_udf(encode, "array<int>")("text", variant)
+                keys = mixed(np.repeat(of, counts) + places.astype(np.uint64) * _STEP)
+                # a word has no more merges than characters: if the first skip comes later, it is encoded as without dropout
+                varied = encoder.draw(keys)[1] < np.fromiter(map(len, words), np.int64, len(words))
+                plain = list(itertools.compress(words, (~varied).tolist()))
+                new = list({w for w in plain if w not in known})
+                known.update(zip(new, encoder.words(new, None)))
+                done = np.empty(len(words), object)
+                done[~varied] = list(map(known.__getitem__, plain))
+                done[varied] = encoder.words(list(itertools.compress(words, varied.tolist())), keys[varied])
+                done = done.tolist()
+                yield to_lists([np.frombuffer(b"".join(done[end - n : end]), np.int32) for n, end in zip(counts.tolist(), ends.tolist())], pa.int32())
+                forget_long(known, new)
+                if len(known) > MEMO_WORDS:
+                    known.clear()
+
+    ids = F.arrow_udf(encode, "array<int>")("text", F.xxhash64("doc_id"))
     return docs.withColumn("ids", F.when(F.col("text").isNotNull(), ids))
 
 
