@@ -22,11 +22,15 @@ _ASSIGN_HINTS = ("passw", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _HEX_BYTES = bytes(104 if chr(i) in "0123456789abcdef" else 46 for i in range(256))
-#: Base64 or hex that can start with a DER sequence (byte 0x30) or an OpenSSH key, over one or several lines.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])M[A-P][A-Za-z0-9+/]{20,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}|b3BlbnNzaC1rZXktdjE[A-Za-z0-9+/]+(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: First line of base64 that can start with a DER sequence (byte 0x30) or an OpenSSH key; an escaped line break may stand before it.
+_BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\n))M[A-P][A-Za-z0-9+/]{20,}|b3BlbnNzaC1rZXktdjE[A-Za-z0-9+/]+")
+_LINE = re.compile(r"[A-Za-z0-9+/]+")
+#: A line break, as it is or escaped (as in JSON), and the next line's indent; a line that starts an OpenSSH key continues nothing.
+_BREAK = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)[ \t]*(?!b3BlbnNzaC1rZXktdjE)")
+_PADDING = re.compile("={0,2}")
+#: Hex that can start with a DER sequence.
 _HEX_DER = re.compile(r"(?<![0-9A-Fa-f])30(?:[0-9A-Fa-f]{2}){20,}")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)")
-_TEXT = str.maketrans("", "", "\r\n")
 
 
 def _der_length(data: bytes, at: int) -> tuple[int, int] | None:
@@ -64,27 +68,27 @@ def der_key_end(data: bytes) -> int:
     return end if len(tags) >= 3 and (4 in tags or set(tags) == {2} and len(tags) >= 6) else 0
 
 
-def is_ssh_key(data: bytes) -> bool:
-    """An OpenSSH private key: the magic word, then three length-prefixed strings, a count and the keys."""
+def ssh_key_end(data: bytes) -> int:
+    """Length of the OpenSSH private key at the start of ``data``, or 0: the magic word, three length-prefixed strings, a count and the keys."""
     magic = b"openssh-key-v1\x00"
     at = len(magic)
     if not data.startswith(magic):
-        return False
+        return 0
     for _ in range(3):
         at += 4 + int.from_bytes(data[at : at + 4], "big")
         if at + 4 > len(data):
-            return False
+            return 0
     count = int.from_bytes(data[at : at + 4], "big")
     at += 4
     for _ in range(min(count, 64) + 1):
         if at + 4 > len(data):
-            return False
+            return 0
         at += 4 + int.from_bytes(data[at : at + 4], "big")
-    return count > 0 and at <= len(data)
+    return at if count > 0 and at <= len(data) else 0
 
 
 def _decode64(text: str) -> bytes:
-    clean = text.translate(_TEXT).rstrip("=").replace("-", "+").replace("_", "/")
+    clean = text.rstrip("=").replace("-", "+").replace("_", "/")
     clean = clean[: len(clean) - (len(clean) % 4 == 1)]
     try:
         return base64.b64decode(clean + "=" * (-len(clean) % 4))
@@ -92,6 +96,31 @@ def _decode64(text: str) -> bytes:
         return b""
 
 
+def _read_lines(text: str, at: int, size: float) -> tuple[bytes, int]:
+    """What the base64 lines from ``at`` on decode to, up to the line that completes ``size`` bytes, and where that line ends."""
+    lines, held = [], 0
+    while line := _LINE.match(text, at):
+        lines.append(line[0])
+        held, end = held + len(line[0]), line.end()
+        if held * 3 >= size * 4 or not (gap := _BREAK.match(text, end)):
+            break
+        at = gap.end()
+    return _decode64("".join(lines)), _PADDING.match(text, end).end()
+
+
+def _base64_key(text: str, start: int) -> tuple[str, int] | None:
+    """Kind and end of the private key whose base64 starts at ``start``, over one or several lines."""
+    if text[start] == "M":
+        head = _decode64(text[start : start + 20])
+        n = head[1] & 0x7F if head[1] & 0x80 else 0
+        if n > 4 or head[2 + n : 3 + n] != b"\x02":  # no version number
+            return None
+        data, end = _read_lines(text, start, 2 + n + (int.from_bytes(head[2 : 2 + n], "big") if n else head[1]))
+        return ("der", end) if der_key_end(data) else None
+    size = ssh_key_end(_read_lines(text, start, float("inf"))[0])
+    return ("ssh", _read_lines(text, start, size)[1]) if size else None
+
+
 def _is_token_header(part: str) -> bool:
     try:
         header = json.loads(_decode64(part))
@@ -110,12 +139,11 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         found += [("access", m.start(), m.end()) for m in _ACCESS.finditer(text)]
     if b"h" * 16 in text.encode("utf-8", "surrogatepass").translate(_HEX_BYTES):
         found += [("hex", m.start(), m.end()) for m in _HEX.finditer(text)]
+    free = 0
     for m in _BASE64.finditer(text):
-        data = _decode64(m[0])
-        if is_ssh_key(data):
-            found.append(("ssh", m.start(), m.end()))
-        elif der_key_end(data):
-            found.append(("der", m.start(), m.end()))
+        if m.start() >= free and (key := _base64_key(text, m.start())):
+            kind, free = key
+            found.append((kind, m.start(), free))
     if "30" in text:
         for m in _HEX_DER.finditer(text):
             if der_key_end(bytes.fromhex(m[0])):
