@@ -64,19 +64,27 @@ class CrossPolytope:
 
 
 def nearest_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``k`` nearest of ``vectors`` for each query but itself: query ids, ids and Euclidean distances, ties to the smaller id."""
+    """The ``k`` nearest of ``vectors`` for each query but itself: query ids, ids and Euclidean distances, ties to the smaller id.
+
+    An id that has several vectors takes one place, by the nearest of them.
+    """
     squares = (vectors**2).sum(axis=1)
+    repeats = int(np.unique(ids, return_counts=True)[1].max())
+    most = min(k * repeats, len(ids))  # so many rows have ``k`` ids among them
     rows: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for at in range(0, len(queries), 256):
         part = queries[at : at + 256]
         rough = squares - 2 * part @ vectors.T + (part**2).sum(axis=1)[:, None]
         rough[query_ids[at : at + 256, None] == ids[None, :]] = np.inf
-        bound = np.partition(rough, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
+        bound = np.partition(rough, most - 1, axis=1)[:, most - 1]
         for i, row in enumerate(rough):
             # the product form is rounded; what lies within that error of the bound is measured too
             close = np.flatnonzero((row <= bound[i] + 1e-9 * (1 + squares.max())) & np.isfinite(row))
             exact = np.sqrt(((vectors[close] - part[i]) ** 2).sum(axis=1))
-            best = np.lexsort((ids[close], exact))[:k]
+            best = np.lexsort((ids[close], exact))
+            if repeats > 1:
+                best = best[np.sort(np.unique(ids[close][best], return_index=True)[1])]
+            best = best[:k]
             rows.append((np.full(len(best), query_ids[at + i]), ids[close][best], exact[best]))
     return tuple(np.concatenate(c) for c in zip(*rows))
 
@@ -113,7 +121,8 @@ def nearest_vectors(
                 values = lists_of(batch.column("v"))[0].reshape(batch.num_rows, -1)
                 yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("v"), to_lists(list(hashing.buckets(values)), pa.int64())], ["vec_id", "v", "buckets"])
 
-    whole = clean(vectors).where(F.size("v") == common["n"])
+    # repeated rows would fill the buckets that a query searches
+    whole = clean(vectors).where(F.size("v") == common["n"]).dropDuplicates(["vec_id", "v"])
     hashed = cut(whole.mapInArrow(assign, "vec_id long, v array<double>, buckets array<long>"), "hashed_vectors")
     # one row per signed axis and table: its number is fixed by the vectors' length
     counts = hashed.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().collect()
