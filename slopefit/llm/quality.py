@@ -1,4 +1,4 @@
-"""Text quality by a linear model on n-grams of word shapes, scaled by naive Bayes log-count ratios."""
+"""Text quality by a linear model on n-grams of words and of their shapes, scaled by naive Bayes log-count ratios."""
 
 from __future__ import annotations
 
@@ -8,13 +8,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopefit.llm.tables import forget_long, lists_of, to_lists
 from slopefit.shipping import ship_package
 
-BUCKETS = 1 << 18
+SHAPE_BITS, WORD_BITS = 18, 20
+BUCKETS = (1 << SHAPE_BITS) + (1 << WORD_BITS)  # apart, as the many rare word n-grams would blur those of shapes
 MEMO_WORDS = 300_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _WORD = re.compile(r"^(\W*)(.*?)(\W*)$", re.S)
@@ -28,11 +30,25 @@ def word_shape(word: str) -> int:
     return int.from_bytes(shape.encode()[:64].ljust(8), "little") % 0x7FFFFFFFFFFFFFE7
 
 
-class ShapeGrams:
-    """Indicators of the 1- to 3-grams of word shapes in a text, hashed to ``BUCKETS``; an immediate repeat has a shape of its own."""
+def hashed_grams(numbers: np.ndarray, most: int, bits: int) -> np.ndarray:
+    """The runs of 1 to ``most`` numbers, hashed to ``bits`` bits."""
+    grams, found = numbers * _MIX, []
+    for n in range(most):
+        found.append((grams >> np.uint64(64 - bits)).astype(np.int32))
+        if len(grams) < 2:
+            break
+        grams = (grams[:-1] ^ numbers[n + 1 :]) * _MIX
+    return np.concatenate(found)
+
+
+class TextGrams:
+    """Indicators of the 1- to 3-grams of word shapes and the 1- and 2-grams of lower-case words in a text, hashed to ``BUCKETS``.
+
+    Among shapes, an immediate repeat of a word has a shape of its own.
+    """
 
     def __init__(self):
-        self.memo: dict[str, int] = {}
+        self.memo: dict[str, tuple[int, int]] = {}
 
     def __call__(self, text: str | None) -> np.ndarray:
         words = (text or "").split()
@@ -42,17 +58,11 @@ class ShapeGrams:
             self.memo.clear()
         new = {w for w in words if w not in self.memo}
         for word in new:
-            self.memo[word] = word_shape(word)
-        shapes = np.fromiter(map(self.memo.__getitem__, words), np.uint64, len(words))
+            self.memo[word] = word_shape(word), xxhash.xxh3_64_intdigest(word.lower().encode("utf-8", "surrogatepass"))
+        shapes, letters = np.array(list(map(self.memo.__getitem__, words)), np.uint64).T.copy()
         forget_long(self.memo, new)
         shapes[1:][np.fromiter(map(str.__eq__, words[1:], words), bool, len(words) - 1)] = 1
-        grams, found = shapes * _MIX, []
-        for n in range(3):
-            found.append((grams >> np.uint64(64 - 18)).astype(np.int32))
-            if len(grams) < 2:
-                break
-            grams = (grams[:-1] ^ shapes[n + 1 :]) * _MIX
-        return np.unique(np.concatenate(found))
+        return np.unique(np.concatenate([hashed_grams(shapes, 3, SHAPE_BITS), hashed_grams(letters, 2, WORD_BITS) + np.int32(1 << SHAPE_BITS)]))
 
 
 @dataclass
@@ -117,7 +127,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -
     ship_package(docs.sparkSession)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams = ShapeGrams()
+        grams = TextGrams()
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column("label"), to_lists([grams(t.as_py()) for t in batch.column("text")], pa.int32())], ["label", "grams"])
 
@@ -137,7 +147,7 @@ def quality_scores(docs: DataFrame, model: LinearModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        grams = ShapeGrams()
+        grams = TextGrams()
         for batch in batches:
             yield pa.array([shared.value.score(grams(t.as_py())) for t in batch], pa.float64())
 
