@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 from pyspark.storagelevel import StorageLevel
 
+from slopefit.session import shared_dir
+
 # Rows per bucket. The bucket table has one row per span rows of a key.
 DEFAULT_SPAN = 1 << 16
 # A series without keys is spread over tasks by its buckets alone, so it
@@ -165,3 +167,22 @@ def sequence_neighbours(
         local = local.persist(StorageLevel.MEMORY_AND_DISK)
     offsets = bucket_offsets(local, keys, order, values, fan)
     return assemble(local, offsets, keys, values, index)
+
+
+def dense_positions(df: DataFrame, order: Sequence[Column], index: str = "row_idx") -> DataFrame:
+    """``df`` with a dense 0-based ``index`` in the given order, which may have ties and need not start with a number.
+
+    Rows are dealt out as contiguous slices of the whole sort order, so neither a value that many rows
+    share nor equal rows gather in one task. Each slice is numbered by itself and shifted by the rows of the slices before
+    it, a table with one row per slice. Rows that tie on ``order`` get neighbouring positions, in any order.
+
+    The sorted slices are checkpointed: a task that is run again must find the slices, and the order
+    of ties within them, as they were counted.
+    """
+    shared_dir(df.sparkSession)
+    cut = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    cut = cut.withColumns({"_slice": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}).checkpoint(eager=True)
+    sizes = cut.groupBy("_slice").agg(F.count(F.lit(1)).alias("_rows"), F.min("_at").alias("_first"))
+    before = F.coalesce(F.sum("_rows").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    shifts = sizes.select("_slice", (before - F.col("_first")).alias("_shift"))
+    return cut.join(F.broadcast(shifts), "_slice").select(*df.columns, (F.col("_at") + F.col("_shift")).alias(index))

@@ -12,7 +12,7 @@ from slopefit.functions import formula as fm
 from slopefit.operators import scoring as sc
 from slopefit.operators import slopes as sl
 from slopefit.operators.frames import formula_columns, score_frame
-from slopefit.operators.sequence import BUCKET, DEFAULT_SPAN, KEYLESS_SPAN, sequence_neighbours
+from slopefit.operators.sequence import BUCKET, DEFAULT_SPAN, KEYLESS_SPAN, dense_positions, sequence_neighbours
 from slopefit.plans.tickdata import DEFAULT_FORMULA, TickData
 from slopefit.session import read_back, read_table, table_dir, write_partitioned
 
@@ -152,34 +152,31 @@ def _single_series_scores(series: DataFrame, node: tuple, methods: list[str], pa
     return sc.finish_scores(frame.join(stats, ["method", "x_var", "y_var"], "left"))
 
 
-def events_series(spark: SparkSession, tables_dir: str, span: int = KEYLESS_SPAN) -> DataFrame:
-    """The shared events table as one series: var_0 epoch ms of ts (as UTC), var_1 value.
-
-    One row per event_id: when an id is logged more than once, the row with
-    the earliest ts (then the smallest value) is kept, so the order is total.
-    A null ts or value becomes NaN.
-    """
-    ev = event_values(spark, tables_dir).drop("event_type")
-    s = sequence_neighbours(ev, [], "event_id", ["var_0", "var_1"], span=span, index="row_idx")
-    return s.withColumn("width", F.lit(1))
-
-
 def event_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per event_id: ``event_type``, ``var_0`` (epoch ms of ts as UTC) and ``var_1`` (value).
+    """Every row of the shared events table in order: ``row_idx``, ``event_type``, ``var_0`` (epoch ms of ts as UTC) and ``var_1`` (value).
 
-    A repeated id keeps the row with the earliest ts, then the smallest value;
-    a null ts or value becomes NaN.
+    The order is that of event_id, then ts, then value, nulls and NaN last. Repeated ids and equal rows
+    all count as rows of their own. A null ts or value is NaN.
     """
     events = read_table(spark, tables_dir, "events")
-    first = F.min_by(F.struct("ts", "value", "event_type"), F.struct("ts", "value", "event_type"))
-    one = events.groupBy("event_id").agg(first.alias("_e")).select("event_id", "_e.ts", "_e.value", "_e.event_type")
     epoch = F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts").cast("timestamp_ntz"))
-    return one.select(
+    rows = events.select(
         "event_id",
         "event_type",
+        F.col("ts").cast("timestamp_ntz").alias("ts"),
         F.coalesce(epoch.cast("double"), F.lit(float("nan"))).alias("var_0"),
-        F.coalesce(F.col("value").cast("double"), F.lit(float("nan"))).alias("var_1"),
+        F.coalesce(F.col("value").cast("double"), F.lit(float("nan"))).alias("var_1"),  # NaN sorts above all numbers
     )
+    # the type comes last, only so that rows that differ in nothing else always get the same positions
+    order = [F.col("event_id").asc_nulls_last(), F.col("ts").asc_nulls_last(), F.col("var_1").asc(), F.col("event_type").asc_nulls_last()]
+    return dense_positions(rows, order).drop("event_id", "ts")
+
+
+def events_series(spark: SparkSession, tables_dir: str, span: int = KEYLESS_SPAN) -> DataFrame:
+    """The shared events table as one series with the neighbours of every row."""
+    rows = event_values(spark, tables_dir).drop("event_type").withColumnRenamed("row_idx", "_order")
+    s = sequence_neighbours(rows, [], "_order", ["var_0", "var_1"], span=span, index="row_idx")
+    return s.withColumn("width", F.lit(1))
 
 
 def score_events_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,13 +187,13 @@ def score_events_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_events_per_type(spark: SparkSession, tables_dir: str, tree: Any = DEFAULT_FORMULA) -> DataFrame:
-    """A formula scored on each event type's own series (ordered by event_id), with both slope methods.
+    """A formula scored on each event type's own series (in the order of :func:`event_values`), with both slope methods.
 
     Each type is a key of :func:`score_frame`, so a type holding most events
     is still spread over buckets; a null type is scored as its own group.
     """
     values = event_values(spark, tables_dir)
-    out = score_frame(values, tree, "event_id", list(sl.METHODS), PAIR, ["event_type"], span=KEYLESS_SPAN)
+    out = score_frame(values, tree, "row_idx", list(sl.METHODS), PAIR, ["event_type"], span=KEYLESS_SPAN)
     return out.select("event_type", "method", *sc.SCORE_COLUMNS)
 
 
