@@ -16,6 +16,7 @@ from slopefit.llm.quality import fit_quality, quality_scores
 from slopefit.llm.secrets import secret_spans
 from slopefit.llm.source_mix import mix_sources
 from slopefit.llm.toxicity import fit_toxicity, toxicity_scores
+from slopefit.llm.whitening import whitened_vectors
 from slopefit.session import read_table
 
 #: Curated url rules, by host and start of path.
@@ -101,3 +102,9 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, plain), F.sha2(joined(F.filter("secrets", lambda s: s["kind"].isin(*plain))).cast("binary"), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the first four principal components; a ``deviation`` too large for a long is null."""
+    found = whitened_vectors(read_table(spark, tables_dir, "embeddings"), components=4)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
