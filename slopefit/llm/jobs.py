@@ -13,6 +13,7 @@ from slopefit.llm.near_duplicates import near_duplicates
 from slopefit.llm.nearest_vectors import nearest_vectors
 from slopefit.llm.pieces import decoded, encode_pieces, token_counts
 from slopefit.llm.quality import fit_quality, quality_scores
+from slopefit.llm.repeated_passages import remove_repeated_passages
 from slopefit.llm.secrets import secret_spans
 from slopefit.llm.source_mix import mix_sources
 from slopefit.llm.toxicity import fit_toxicity, toxicity_scores
@@ -108,3 +109,8 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding on the first four principal components; a ``deviation`` too large for a long is null."""
     found = whitened_vectors(read_table(spark, tables_dir, "embeddings"), components=4)
     return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document keeps without the passages of 13 words or more that an earlier one has."""
+    return remove_repeated_passages(read_table(spark, tables_dir, "documents"), size=13)
