@@ -30,7 +30,8 @@ from slopefit.shipping import ship_package
 SEED_WORDS = 5
 #: A span ends where its source position reaches a multiple of this, so that a source has few different spans however many copies it has.
 SPAN = 64
-PIECE = 1 << 20
+#: Bytes of text hashed at a time.
+PIECE = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 _SPACE = np.isin(np.arange(256), [*range(9, 14), 32])
@@ -110,7 +111,7 @@ def _packed(docs: DataFrame) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=1)
-        for batch in in_bytes(batches, "text"):
+        for batch in in_bytes(batches, "text", 4 * PIECE):
             texts = [t or b"" for t in batch.column("text").to_pylist()]
             columns = [batch.column("doc"), pa.array([zlib.crc32(t) for t in texts], pa.int64()), pa.array([press.compress(t) for t in texts], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc", "tag", "text"])
@@ -120,7 +121,7 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     press = zstandard.ZstdDecompressor()
-    for batch in in_bytes(batches, "text", 1 << 20):
+    for batch in in_bytes(batches, "text", 2 * PIECE):
         yield batch, [press.decompress(t) for t in batch.column("text").to_pylist()]
 
 
@@ -128,7 +129,7 @@ def _shared_seeds(docs: DataFrame, size: int, salt: int, bits: int) -> DataFrame
     """The seeds of each document that occur in another one too."""
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_bytes(batches, "text"):
+        for batch in in_bytes(batches, "text", 4 * PIECE):
             owner, _, seed, _ = edges_of([t or b"" for t in batch.column("text").to_pylist()], size, salt, bits, hashed=False)
             order = np.lexsort((owner, seed))
             owner, seed = owner[order], seed[order]
