@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopefit.plans.tickdata import TickData
-from slopefit.session import table_dir, write_partitioned
+from slopefit.operators.frames import score_frame
+from slopefit.operators.scoring import SCORE_COLUMNS
+from slopefit.plans.tickdata import DEFAULT_FORMULA, TickData
+from slopefit.session import shared_dir, table_dir, write_partitioned
 
 HOUR_MS = 3_600_000
 
@@ -55,3 +59,20 @@ def instrument_bars(spark: SparkSession, tables_dir: str, length_ms: int = HOUR_
     write_partitioned(files.where("instrument is null").select("file_id", "written"), table_dir(spark, tables_dir, "files_without_instrument"))
     ticks = data.series.select("file_id", "row_idx", "ts", F.col("var_1").alias("price"))
     return price_bars(ticks.join(files.where("instrument is not null").select("file_id", "instrument"), "file_id"), length_ms)
+
+
+def score_instrument_pairs(spark: SparkSession, tables_dir: str, tree: Any = DEFAULT_FORMULA, method: str = "backward", length_ms: int = HOUR_MS) -> DataFrame:
+    """A formula scored on the closing prices of every two instruments, ``var_0`` and ``var_1``, over the bars that both have.
+
+    A bar that one of them lacks is skipped, so a slope can span a gap. Prices are paired bar by bar, and neighbours are found
+    within blocks of bars, so neither a busy hour nor a long history gathers in one task.
+    """
+    bars = instrument_bars(spark, tables_dir, length_ms)
+    bars = bars.select("instrument", F.floor(F.unix_millis("bar_start") / F.lit(length_ms)).alias("bar"), "close")
+    shared_dir(spark)
+    bars = bars.checkpoint()
+    one, other = (bars.select("bar", F.col("instrument").alias(f"instrument_{k}"), F.col("close").alias(v)) for k, v in (("a", "var_0"), ("b", "var_1")))
+    common = one.join(other, "bar").where("instrument_a < instrument_b")
+    keys = ["instrument_a", "instrument_b"]
+    scores = score_frame(common, tree, "bar", method, keys=keys)
+    return common.groupBy(*keys).agg(F.count("*").alias("bars")).join(scores, keys).select(*keys, "bars", *SCORE_COLUMNS)
