@@ -11,6 +11,8 @@ from pyspark.storagelevel import StorageLevel
 from slopefit.functions import formula as fm
 from slopefit.operators import scoring as sc
 from slopefit.operators import slopes as sl
+from slopefit.operators.breaks import level_breaks
+from slopefit.operators.constants import fit_constants
 from slopefit.operators.frames import formula_columns, score_frame
 from slopefit.operators.sequence import BUCKET, DEFAULT_SPAN, KEYLESS_SPAN, dense_positions, sequence_neighbours
 from slopefit.plans.tickdata import DEFAULT_FORMULA, TickData
@@ -25,7 +27,12 @@ CHARGE_FORMULA = (
     '{"function": "plus", "operands": [{"function": "1.0"}, {"function": "var_3"}]}]}'
 )
 
-
+# Time as a curve over price with two constants: var_0 + 1.0 * var_1 + 1.0 * var_1 * var_1.
+PRICE_CURVE = (
+    '{"function": "plus", "operands": [{"function": "var_0"},'
+    '{"function": "mul", "operands": [{"function": "1.0"}, {"function": "var_1"}]},'
+    '{"function": "mul", "operands": [{"function": "1.0"}, {"function": "var_1"}, {"function": "var_1"}]}]}'
+)
 
 # Position of every order by date (nulls first), then key, as plain SQL.
 ORDER_ROW_INDEX_SQL = """
@@ -118,6 +125,25 @@ def approx_error_quantiles(spark: SparkSession, tables_dir: str, tree: Any = DEF
     return agg.select("file_id", "n_finite", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
 
 
+def formula_fit_breaks(spark: SparkSession, tables_dir: str, tree: Any = DEFAULT_FORMULA, breaks: int = 3, span: int = DEFAULT_SPAN) -> DataFrame:
+    """Where a formula starts or stops fitting each file: the places where the level of its finite errors changes most."""
+    data = TickData(spark, tables_dir, span)
+    errors = sc.residual_rows(data.series.where(F.col("width") >= 1), _tree(tree), "backward", PAIR, ["file_id", "ts"])
+    errors = errors.where(sc.is_finite(F.col("error"))).select("file_id", "row_idx", "ts", F.col("error").alias("value"))
+    found = level_breaks(errors, breaks, span)
+    scores = [(-F.col("mean_before")).alias("score_before"), (-F.col("mean_after")).alias("score_after")]
+    return found.select("file_id", "break_no", "row_idx", "ts", *scores, "share")
+
+
+def fit_formula_constants(spark: SparkSession, tables_dir: str, tree: Any = PRICE_CURVE, method: str = "backward") -> DataFrame:
+    """All constants of a formula calibrated together on each file that is wide enough for it."""
+    node = _tree(tree)
+    sl.check_method(method)
+    data = TickData(spark, tables_dir)
+    files = data.widths.where(F.col("width") >= max(fm.max_variable(node) or 0, 1))
+    return fit_constants(data.series, files, node, method)
+
+
 def fit_slope_regression(spark: SparkSession, tables_dir: str, tree: Any = DEFAULT_FORMULA) -> DataFrame:
     """Per file, least squares ``observed = a + b * model`` over finite slope pairs."""
     node = _tree(tree)
