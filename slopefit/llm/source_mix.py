@@ -86,6 +86,8 @@ def shard_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
         right = F.zip_with("quota", "taken", lambda q, t: F.struct(q["source_no"].alias("source_no"), (q["blocks"] - t).alias("blocks")))
         halves = taken.select("shard", F.posexplode(F.array(left, right)).alias("half", "quota"))
         nodes = halves.select((F.col("shard") * 2 + F.col("half")).alias("shard"), "quota")
+        if level % 4 == 3:  # there are 16 times as many nodes now
+            nodes = nodes.repartition("shard")
     leaves = nodes.select("shard", F.inline("quota"))
     last = F.sum("blocks").over(Window.partitionBy("source_no").orderBy("shard"))
     return leaves.select("source_no", "shard", (last - F.col("blocks") + 1).alias("first"), last.alias("last")).where("last >= first")
@@ -156,6 +158,7 @@ def _dealt_blocks(rows: DataFrame, sources: DataFrame, most: float, levels: int,
     part = F.col("need") - (F.sum("tied").over(inside) - F.col("tied"))
     ends = by_slot.withColumn("part", part).where("part > 0 and part <= tied").drop("need")
 
-    dealt = drawn.join(runs, "source_no").where("turn between first and last").join(ends, ["source_no", "block", "pass"], "left")
+    turns = runs.select("source_no", "shard", F.explode(F.sequence("first", "last")).alias("turn"))
+    dealt = drawn.join(turns, ["source_no", "turn"]).join(ends, ["source_no", "block", "pass"], "left")
     plan = F.sort_array(F.collect_list(F.struct("pass", "shard", "cut", "part", "tied"))).alias("plan")
     return cut(dealt.groupBy("source_no", "block").agg(plan), "dealt_blocks")
