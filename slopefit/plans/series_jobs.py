@@ -16,6 +16,7 @@ from slopefit.functions import formula as fm
 from slopefit.functions.columns import ieee_div, with_trees
 from slopefit.operators import scoring as sc
 from slopefit.operators import slopes as sl
+from slopefit.operators.confidence import pair_confidence
 from slopefit.operators.sequence import BUCKET, DEFAULT_SPAN, sequence_neighbours
 from slopefit.plans.tickdata import DEFAULT_FORMULA, TickData
 from slopefit.session import read_back, table_dir, write_partitioned
@@ -208,3 +209,14 @@ def mean_log_error(spark: SparkSession, tables_dir: str, tree: Any = DEFAULT_FOR
 def best_pair(spark: SparkSession, tables_dir: str, tree: Any = DEFAULT_FORMULA, method: str = "backward") -> DataFrame:
     """Per file, the variable pair whose score is highest for the formula."""
     return sc.best_pair(mean_log_error(spark, tables_dir, tree, method), ["file_id"])
+
+
+def best_pair_confidence(
+    spark: SparkSession, tables_dir: str, tree: Any = DEFAULT_FORMULA, method: str = "backward", block_rows: int = 50, seed: int = 0
+) -> DataFrame:
+    """How certain each file's best variable pair is: an interval for every pair's score, and how often it is the highest."""
+    data = TickData(spark, tables_dir)
+    errors = sc.residual_rows(data.series, _formula(tree), method, sl.all_pairs(), ["file_id"])
+    found = pair_confidence(errors, sl.all_pairs(), block_rows, seed=seed)
+    out = _file_pairs(data).join(found, ["file_id", "x_var", "y_var"], "left")
+    return out.select("file_id", "x_var", "y_var", F.coalesce("blocks", F.lit(0)).alias("blocks"), "finite_score", "low", "high", "wins")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import REQUESTS_SCHEMA, TICK_FILES_SCHEMA, tick_file, write_tables
@@ -138,3 +139,21 @@ def test_stream_evaluate_answers_each_request_once(spark, tmp_path):
     again = sorted(tuple(r) for r in streaming.stream_evaluate_requests(spark, folder, str(tmp_path / "s")).collect())
     assert first == want == again
     assert [r[0] for r in first] == [1, 2, 3, 4, 5, 6]
+
+
+def test_a_file_without_data_lines_has_bad_data_whatever_the_formula(spark, tmp_path):
+    from conftest import TICK_LINES_SCHEMA, tick_lines
+    from slopefit.plans import batch_jobs, service_jobs
+
+    t = dt.datetime(2029, 1, 1)
+    ask = lambda path: json.dumps({"inputFile": path, "function": TREE})
+    wide = {"function": "plus", "operands": [{"function": "var_3"}, {"function": "var_0"}]}
+    log = [(1, t, "/evaluate", ask("comments.csv"), None), (2, t, "/evaluate", ask("empty.csv"), None), (3, t, "/evaluate", json.dumps({"inputFile": "one.csv", "function": wide}), None)]
+    folder = write_tables(
+        spark, tmp_path, api_requests=(log, REQUESTS_SCHEMA),
+        tick_files=([tick_file(1, "comments.csv"), tick_file(2, "empty.csv"), tick_file(3, "one.csv")], TICK_FILES_SCHEMA),
+        tick_lines=(tick_lines(1, ["# a", "# b"]) + tick_lines(3, ["20290101 000000000,1"]), TICK_LINES_SCHEMA),
+    )
+    assert {r["request_id"]: r["error"] for r in batch_jobs.replay_api_requests(spark, folder).collect()} == {1: "bad_data", 2: "bad_data", 3: "bad_formula"}
+    with pytest.raises(ValueError, match="bad_data"):
+        service_jobs.evaluate_formula_request(spark, folder, ask("comments.csv"))
