@@ -99,7 +99,7 @@ def instrument_score_summary(spark: SparkSession, tables_dir: str, tree: Any = D
     """Per instrument code: how a formula scores across its files."""
     data = TickData(spark, tables_dir)
     scores = per_file_scores(data, _tree(tree), method).where("ok")
-    code = F.upper(F.regexp_replace(F.col("instrument"), r"[\s/]", ""))
+    code = F.upper(F.regexp_replace(F.col("instrument"), r"(?U)[\s/]", ""))
     files = data.tick_files.select("file_id", F.when(F.coalesce(code, F.lit("")) == "", F.lit("UNKNOWN")).otherwise(code).alias("instrument"))
     per = scores.join(files, "file_id").groupBy("instrument").agg(
         F.count(F.lit(1)).alias("files"),

@@ -155,5 +155,5 @@ def test_a_file_without_data_lines_has_bad_data_whatever_the_formula(spark, tmp_
         tick_lines=(tick_lines(1, ["# a", "# b"]) + tick_lines(3, ["20290101 000000000,1"]), TICK_LINES_SCHEMA),
     )
     assert {r["request_id"]: r["error"] for r in batch_jobs.replay_api_requests(spark, folder).collect()} == {1: "bad_data", 2: "bad_data", 3: "bad_formula"}
-    with pytest.raises(ValueError, match="bad_data"):
+    with pytest.raises(ValueError, match="no data lines"):
         service_jobs.evaluate_formula_request(spark, folder, ask("comments.csv"))
