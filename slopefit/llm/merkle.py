@@ -27,11 +27,11 @@ NODES = "tree long, block long, place long, of long, digest string"
 PROOF = "array<struct<left:string,right:string>>"
 
 
-def row_digest(*values: Column) -> Column:
+def row_digest(*values: Column | str) -> Column:
     """Lowercase hex SHA-256 of several values, each as ``-`` if null, else its length in bytes, ``:`` and its text."""
 
-    def field(value: Column) -> Column:
-        text = value.cast("string")
+    def field(value: Column | str) -> Column:
+        text = (F.col(value) if isinstance(value, str) else value).cast("string")
         return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
 
     return F.sha2(F.concat(*map(field, values)).cast("binary"), 256)
