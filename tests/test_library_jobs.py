@@ -16,7 +16,7 @@ from slopefit.functions import formula as fm
 from slopefit.operators.equivalence import equivalent_formulas, farthest
 from slopefit.operators.sequence import sequence_neighbours
 from slopefit.plans.bar_jobs import score_instrument_pairs
-from slopefit.plans.library_jobs import walk_forward_formulas
+from slopefit.plans.library_jobs import accuracy_size_front, walk_forward_formulas
 
 
 def op(name: str, *operands) -> dict:
@@ -120,6 +120,21 @@ def test_walk_forward(spark, tmp_path):
     assert chosen[0] == chosen[1]  # the later month has no influence on the choice
 
 
+def test_front_of_size_and_accuracy(spark, tmp_path):
+    """Each larger sum comes closer to the planted slope of 1000 ms a unit, but for one that is no better than a smaller one."""
+    line = lambda *slopes: op("plus", X, *[op("mul", op(str(s)), Y) for s in slopes])
+    library = [line(10), line(500), line(500), line(400, 100), line(300, 650), line(1, 1, 1), line(400, 300, 299), op("mul", op("1000"), Y), op("mul", Y, Z, X), op("div", X, op("minus", Y, Y))]
+    ticks = [f"20290101 {i // 60:04d}{i % 60:02d}000,{i}" for i in range(30)]
+    folder = write_tables(
+        spark, tmp_path, tick_files=([tick_file(1, "/a"), tick_file(2, "/none")], TICK_FILES_SCHEMA), tick_lines=(tick_lines(1, ticks), TICK_LINES_SCHEMA),
+        formulas=([(10 + i, json.dumps(t), None, "a", T0) for i, t in enumerate(library)], FORMULAS_SCHEMA),
+    )
+    found = sorted(map(tuple, accuracy_size_front(spark, folder).collect()))
+    # 5, 8 and 11 nodes; 500 + 0 is matched but not beaten by 400 + 100
+    expected = [(1, 5, 11, 29, -np.log(501)), (1, 8, 14, 29, -np.log(51)), (1, 11, 16, 29, -np.log(2))]
+    assert [r[:4] for r in found] == [r[:4] for r in expected] and [r[4] for r in found] == pytest.approx([r[4] for r in expected])
+
+
 def test_instrument_pairs(spark, tmp_path):
     rng = random.Random(2)
     names = ["EURUSD", "AUDNZD", "USDJPY", "GBPUSD"]
