@@ -117,13 +117,10 @@ def test_score_frame_checks_its_arguments(spark):
 
 
 def _events_expected(events, method):
-    """Brute-force per-type scores of var_0 * var_1 (model slope var_0 / var_1)."""
-    first = {}
-    for e in sorted(events, key=lambda e: (e[0], e[1])):
-        first.setdefault(e[0], e)
+    """Scores of each type's own series; every row counts, also those that repeat an id."""
     out = {}
-    for etype in {e[3] for e in first.values()}:
-        rows = sorted((e for e in first.values() if e[3] == etype), key=lambda e: e[0])
+    for etype in {e[3] for e in events}:
+        rows = sorted((e for e in events if e[3] == etype), key=lambda e: e[:2])
         x = np.array([(e[1] - T0).total_seconds() * 1000.0 for e in rows])
         y = np.array([np.nan if e[4] is None else e[4] for e in rows])
         n = len(rows)
@@ -154,9 +151,10 @@ def test_score_events_per_type_matches_brute_force(spark, tmp_path):
     events = [
         (i, base + dt.timedelta(seconds=7 * i + (i % 3)), 10 + i, "view" if i % 4 else "click", float(1 + (i * 37) % 11)) for i in range(40)
     ]
-    # Odd rows: id 5 repeated later under another type, a null type, a null value, a one-row type.
+    # Odd rows: id 5 repeated later under another type and under its own, a null type, a null value, a one-row type.
     events += [
         (5, base + dt.timedelta(days=1), 99, "signup", 3.0),
+        (5, base + dt.timedelta(days=2), 99, "view", 6.5),
         (40, base + dt.timedelta(seconds=400), 1, None, 2.0),
         (41, base + dt.timedelta(seconds=405), 1, None, 4.5),
         (42, base + dt.timedelta(seconds=409), 1, None, None),
