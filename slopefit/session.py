@@ -13,6 +13,7 @@ import tempfile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -46,10 +47,14 @@ def table_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     return f"{root}/slopefit_tables/{tag}/{name}"
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table stored at ``path``, or None if nothing has been stored there yet; any other failure is raised."""
+def read_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The table stored at ``path``, or None if nothing has been stored there yet; any other failure is raised.
+
+    A table that may hold no files yet needs its ``schema``.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -1,28 +1,37 @@
 """Structured Streaming jobs over the tick line and request logs.
 
-Each job reads its table as a file stream, folds micro-batches into state
-tables with ``foreachBatch`` and keeps its progress in a checkpoint folder, so
-a stopped job resumes where it left off. By default a job processes what is
-available now and stops (``trigger(availableNow=True)``); the returned
-DataFrame is the job's result table as of that point.
+Each job reads its table as a file stream and keeps its progress in a
+checkpoint folder, so a stopped job resumes where it left off. By default a job
+processes what is available now and stops (``trigger(availableNow=True)``); the
+returned DataFrame is the job's result table as of that point.
+
+Tick lines are written as they come: the ``series`` and ``quarantine`` tables
+only ever grow. What has to be remembered about earlier lines is Spark's
+streaming state, kept on the executors' disks and saved with the checkpoint.
 """
 
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.storagelevel import StorageLevel
 
 from slopefit.functions import formula as fm
 from slopefit.operators import scoring as sc
 from slopefit.operators import series as sr
-from slopefit.operators.sequence import BUCKET, DEFAULT_SPAN, assemble, offsets_from_stats
+from slopefit.operators.sequence import BUCKET, sequence_neighbours, with_bucket
 from slopefit.operators.slopes import check_method
 from slopefit.plans.tickdata import DEFAULT_FORMULA, TickData
-from slopefit.session import read_stored, read_table, shared_dir, table_dir, write_partitioned
-from slopefit.streaming.tick_state import PARTS, TickStreamState, only_partitions
+from slopefit.session import read_stored, read_table, shared_dir, table_dir
+from slopefit.shipping import ship_package
+from slopefit.sources import ticks
+from slopefit.sources.lines import file_meta
+from slopefit.streaming import tick_state as ts
 
 
 def _source(spark: SparkSession, path: str, max_files: int | None, schema):
@@ -35,128 +44,157 @@ def _source(spark: SparkSession, path: str, max_files: int | None, schema):
     return reader.parquet(path)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True) -> None:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True, mode: str = "append") -> None:
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
+    with _state_on_disk(stream.sparkSession):
+        query = writer.start()
     if available_now:
         query.awaitTermination()
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+DISK_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession):
+    """Queries started inside keep their state on disk, not in the executors' memory, unless the session names a provider."""
+    chosen = spark.conf.get(STATE_PROVIDER)
+    unset = chosen.endswith("HDFSBackedStateStoreProvider")
+    if unset:
+        spark.conf.set(STATE_PROVIDER, DISK_PROVIDER)
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.set(STATE_PROVIDER, chosen)
+
+
 def _state_dir(spark: SparkSession, tables_dir: str, name: str, state_dir: str | None) -> str:
+    shared_dir(spark)
     return state_dir or table_dir(spark, tables_dir, name)
 
 
-def run_tick_ingest(
-    spark: SparkSession,
-    tables_dir: str,
-    source: str | None = None,
-    state_dir: str | None = None,
-    span: int = DEFAULT_SPAN,
-    max_files: int | None = None,
-    on_batch=None,
-) -> TickStreamState:
-    """Fold the tick line stream into bucketed state; returns the state handle.
+def _tick_lines(spark: SparkSession, tables_dir: str, source: str | None, max_files: int | None = None) -> DataFrame:
+    """The stream of tick lines, parsed and classified.
 
     ``source`` is a folder (or file) of tick line Parquet files, by default
-    the ``tick_lines`` table of ``tables_dir``. ``on_batch(state, touched,
-    batch_id)`` runs after each micro-batch.
+    the ``tick_lines`` table of ``tables_dir``.
     """
-    shared_dir(spark)
-    base = _state_dir(spark, tables_dir, "tick_stream", state_dir)
-    state = TickStreamState(spark, read_table(spark, tables_dir, "tick_files"), f"{base}/state", span)
-    src = source or os.path.join(tables_dir, "tick_lines.parquet")
+    schema = read_table(spark, tables_dir, "tick_lines").schema
+    lines = _source(spark, source or os.path.join(tables_dir, "tick_lines.parquet"), max_files, schema)
+    known = lines.join(file_meta(read_table(spark, tables_dir, "tick_files")), "file_id", "left")
+    known = known.withColumn("registered", F.coalesce("registered", F.lit(False)))
+    return sr.classify(ticks.parse_line_fields(known))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = state.apply(batch, batch_id)
-        if on_batch is not None:
-            on_batch(state, touched, batch_id)
 
-    schema = read_table(spark, tables_dir, "tick_lines").schema
-    _run(_source(spark, src, max_files, schema), handle, f"{base}/checkpoint")
-    return state
-
-
-def stream_ingest_tick_lines(spark: SparkSession, tables_dir: str, state_dir: str | None = None, source: str | None = None) -> DataFrame:
-    """Ingest tick lines as they land; the series equals the batch ingest."""
-    state = run_tick_ingest(spark, tables_dir, source=source, state_dir=state_dir)
-    return state.series().select(*sr.SERIES_COLUMNS)
-
-
-def stream_line_quality(spark: SparkSession, tables_dir: str, state_dir: str | None = None, source: str | None = None) -> DataFrame:
-    """Per-file line quality counts maintained as lines stream in."""
-    state = run_tick_ingest(spark, tables_dir, source=source, state_dir=state_dir)
-    return state.quality().select("file_id", "lines", "comments", "good", "blank", "short", "bad_time", "bad_number", "copies")
-
-
-def _partials(state: TickStreamState, buckets: DataFrame, node: tuple, method: str) -> DataFrame:
-    """Per (file, bucket): residual counts and error sums of the rows stored in it."""
-    lines = only_partitions(state.spark.read.parquet(state.path("lines")), buckets).where(F.col("_rn").isNotNull())
-    local = lines.join(buckets, PARTS, "left_semi").drop("value", "is_comment", "reason", "copies")
-    offsets = offsets_from_stats(state.buckets(), ["file_id"])
-    series = assemble(local, offsets, ["file_id"], sr.SERIES_VALUES, index="row_idx")
-    res = sc.residual_rows(series, node, method, [(0, 1)], ["file_id", BUCKET])
-    e = F.col("error")
-    agg = res.groupBy(*PARTS).agg(
-        F.count(e).alias("n_rows"),
-        F.count(F.when(sc.is_finite(e), 1)).alias("n_finite"),
-        F.sum(e).alias("sum_error"),
-        F.sum(F.when(sc.is_finite(e), e)).alias("sum_finite"),
-    )
-    return buckets.join(agg, PARTS, "left").select(
-        *PARTS,
-        F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
-        F.coalesce("n_finite", F.lit(0)).cast("long").alias("n_finite"),
-        F.coalesce("sum_error", F.lit(0.0)).alias("sum_error"),
-        F.coalesce("sum_finite", F.lit(0.0)).alias("sum_finite"),
-    )
+def _append(rows: DataFrame, base: str, name: str) -> StreamingQuery:
+    """Add ``rows`` to the table ``name`` under ``base``, each exactly once."""
+    writer = rows.writeStream.format("parquet").option("path", f"{base}/{name}").option("checkpointLocation", f"{base}/progress/{name}")
+    with _state_on_disk(rows.sparkSession):
+        return writer.trigger(availableNow=True).start()
 
 
-def _with_neighbour_buckets(state: TickStreamState, touched: DataFrame) -> DataFrame:
-    """Touched buckets and the non-empty buckets next to them, whose edge rows may change."""
-    from pyspark.sql import Window
+def stream_ingest_tick_lines(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, source: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Ingest tick lines as they land; the series equals the batch ingest.
 
-    stats = state.buckets().where(F.col("_n") > 0).select(*PARTS)
-    w = Window.partitionBy("file_id").orderBy(BUCKET)
-    near = stats.select("file_id", BUCKET, F.lag(BUCKET).over(w).alias("_p"), F.lead(BUCKET).over(w).alias("_q"))
-    hit = near.join(touched, PARTS, "left_semi")
-    around = hit.select("file_id", F.explode(F.array(BUCKET, "_p", "_q")).alias(BUCKET)).where(F.col(BUCKET).isNotNull())
-    return around.unionByName(touched.select(*PARTS)).distinct()
+    Good lines are added to the ``series`` table under ``state_dir`` and bad
+    ones, with the reason, to ``quarantine``. A line that arrives again is
+    not written again. A late line moves all later rows of its file up by
+    one, so the stored rows have no position; ``row_idx`` is worked out here.
+    """
+    base = _state_dir(spark, tables_dir, "tick_ingest", state_dir)
+    lines = _tick_lines(spark, tables_dir, source, max_files).dropDuplicates(["file_id", "line_no"])
+    good = sr.good_rows(with_bucket(lines, "line_no")).drop(BUCKET, "source_tz")
+    queries = [_append(good, base, "series"), _append(sr.quarantine(lines), base, "quarantine")]
+    for query in queries:
+        query.awaitTermination()
+    stored = read_stored(spark, f"{base}/series", good.schema)
+    if stored is None:
+        stored = spark.createDataFrame([], good.schema)
+    return sequence_neighbours(stored, ["file_id"], "line_no", [], index="row_idx", materialize=False).select(*sr.SERIES_COLUMNS)
 
 
-def stream_running_score(
-    spark: SparkSession, tables_dir: str, tree: Any = DEFAULT_FORMULA, method: str = "backward", state_dir: str | None = None, source: str | None = None
+def stream_line_quality(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, source: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Each file's score of one formula, kept current as lines stream in.
+    """Per-file line quality counts maintained as lines stream in, in the table ``counts`` under ``state_dir``."""
+    base = _state_dir(spark, tables_dir, "line_quality", state_dir)
+    lines = _tick_lines(spark, tables_dir, source, max_files).where("registered")
+    kind = F.when(F.col("is_comment"), "comments").otherwise(F.coalesce("reason", F.lit("good")))
+    distinct = lines.dropDuplicates(["file_id", "line_no"]).select("file_id", kind.alias("kind"))
+    # Every delivery counts once more, so that copies are what deliveries have over distinct lines.
+    both = distinct.unionByName(lines.select("file_id", F.lit("delivery").alias("kind")))
+    kinds = ["comments", "good", "blank", "short", "bad_time", "bad_number"]
+    counts = both.groupBy("file_id").agg(
+        F.count_if(F.col("kind") != "delivery").alias("lines"),
+        *[F.count_if(F.col("kind") == k).alias(k) for k in kinds],
+        (2 * F.count_if(F.col("kind") == "delivery") - F.count(F.lit(1))).alias("copies"),
+    )
 
-    After every micro-batch the error sums of the touched buckets, and of the
-    buckets next to them, are recomputed and stored per bucket, so a late line
-    updates exactly the slopes around it.
-    """
+    def store(current: DataFrame, batch_id: int) -> None:
+        current.write.mode("overwrite").parquet(f"{base}/counts")
+
+    _run(counts, store, f"{base}/progress", mode="complete")
+    stored = read_stored(spark, f"{base}/counts", counts.schema)
+    return spark.createDataFrame([], counts.schema) if stored is None else stored
+
+
+def _run_scores(
+    spark: SparkSession, tables_dir: str, tree: Any, method: str, state_dir: str | None, source: str | None, max_files: int | None
+) -> DataFrame:
+    """Keep the ``scores`` table of one formula current and return its rows for files wide enough for the formula."""
     node = fm.parse_formula(tree, max_var=fm.MAX_SERIES_VAR)
     check_method(method)
     # state of another formula or method must not answer for this one
-    base = f"{_state_dir(spark, tables_dir, 'score_stream', state_dir)}/{fm.formula_key(node, method)}"
+    base = f"{_state_dir(spark, tables_dir, 'tick_scores', state_dir)}/{fm.formula_key(node, method)}"
+    ship_package(spark)
+    good = sr.good_rows(with_bucket(_tick_lines(spark, tables_dir, source, max_files), "line_no", ts.STREAM_SPAN))
+    rows = good.select("file_id", BUCKET, "width", *ts.VALUES).groupBy("file_id", BUCKET).applyInPandasWithState(
+        ts.merge_bucket, ts.BUCKET_ROWS_SCHEMA, ts.STATE_SCHEMA, "update", "NoTimeout"
+    )
+    buckets = ts.VersionedTable(spark, f"{base}/buckets", ["file_id", BUCKET])
+    scores = ts.VersionedTable(spark, f"{base}/scores", ["file_id"])
 
-    def update(state: TickStreamState, touched: DataFrame, batch_id: int) -> None:
-        affected = _with_neighbour_buckets(state, touched).checkpoint(eager=True)
-        write_partitioned(_partials(state, affected, node, method), f"{base}/partials", PARTS)
+    def update(touched: DataFrame, batch_id: int) -> None:
+        touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            buckets.put(ts.bucket_summaries(touched, node, method), batch_id)
+            files = buckets.read_at(batch_id).join(touched.select("file_id").distinct(), "file_id", "left_semi")
+            scores.put(ts.file_scores(files, node, method), batch_id)
+        finally:
+            touched.unpersist()
+
+    _run(rows, update, f"{base}/progress", mode="update")
+    return scores.read().where(F.col("width") >= max(fm.max_variable(node) or 0, 1))
+
+
+def stream_running_score(
+    spark: SparkSession,
+    tables_dir: str,
+    tree: Any = DEFAULT_FORMULA,
+    method: str = "backward",
+    state_dir: str | None = None,
+    source: str | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Each file's score of one formula, kept current as lines stream in; a late line updates the slopes around it."""
+    return _run_scores(spark, tables_dir, tree, method, state_dir, source, max_files).select("file_id", *sc.SCORE_COLUMNS)
 
-    run_tick_ingest(spark, tables_dir, source=source, state_dir=base, on_batch=update)
-    widths = TickData(spark, tables_dir).widths
-    top = max(fm.max_variable(node) or 0, 1)
-    per_file = spark.read.parquet(f"{base}/partials").groupBy("file_id").agg(
-        F.sum("n_rows").alias("n_rows"), F.sum("n_finite").alias("n_finite"), F.sum("sum_error").alias("_se"), F.sum("sum_finite").alias("_sf")
-    )
-    state = TickStreamState(spark, read_table(spark, tables_dir, "tick_files"), f"{base}/state")
-    has_rows = state.buckets().where(F.col("_n") > 0).select("file_id").distinct()
-    ok = widths.where(F.lit(top) <= F.col("width")).select("file_id")
-    out = per_file.join(has_rows, "file_id", "left_semi").join(ok, "file_id", "left_semi")
-    n_rows, n_finite = F.col("n_rows").cast("long"), F.col("n_finite").cast("long")
-    raw = -F.try_divide(F.col("_se"), n_rows.cast("double"))
-    score = F.when(n_rows == 0, F.lit(None).cast("double")).when(sc.is_finite(raw), raw).otherwise(F.lit(fm.FLOOR_SCORE))
-    finite = F.when(n_finite > 0, -F.try_divide(F.col("_sf"), n_finite.cast("double")))
-    return out.select("file_id", n_rows.alias("n_rows"), n_finite.alias("n_finite"), score.alias("score"), finite.alias("finite_score"))
+
+def stream_error_quantiles(
+    spark: SparkSession, tables_dir: str, tree: Any = DEFAULT_FORMULA, state_dir: str | None = None, source: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """The median, 90th and 99th percentile of each file's finite errors, kept current as lines stream in.
+
+    Each is one of the errors, and its rank is off by less than 1 % of their number. When a late line lands, the
+    errors it changes are replaced. The job shares its state and its table with the running score of the same formula.
+    """
+    scores = _run_scores(spark, tables_dir, tree, "backward", state_dir, source, max_files)
+    return scores.where("n_rows > 0").select("file_id", "n_finite", *ts.QUANTILES)
 
 
 # Hash partitions of the evaluate stream's results table, by request id.
@@ -177,7 +215,6 @@ def stream_evaluate_requests(spark: SparkSession, tables_dir: str, state_dir: st
     from slopefit.plans.batch_jobs import loaded_files, replay_outcomes
     from slopefit.plans.request_jobs import ANSWERED
 
-    shared_dir(spark)
     base = _state_dir(spark, tables_dir, "evaluate_stream", state_dir)
     results = f"{base}/results"
     data = TickData(spark, tables_dir)
@@ -217,7 +254,6 @@ def stream_merge_score_results(spark: SparkSession, tables_dir: str, state_dir:
     """
     from slopefit.plans.batch_jobs import SCORES, fold_results, loaded_files, replay_outcomes, results_table
 
-    shared_dir(spark)
     base = _state_dir(spark, tables_dir, "merge_stream", state_dir)
     results = f"{base}/results"
     data = TickData(spark, tables_dir)
