@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopefit.llm.exact_duplicates import lower_ascii
 from slopefit.llm.tables import cut
 
-#: Suffixes of two labels under which names are registered; every other suffix is the last label.
-TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "co.jp", "ne.jp", "or.jp", "com.br", "co.in", "co.nz", "co.za", "com.cn", "com.mx")
+#: Labels under which a country's registry gives out names: ``co.uk`` and ``com.tr`` are suffixes, not domains.
+COUNTRY_SUFFIX = r"(^|\.)(ac|co|com|edu|gob|gov|go|mil|ne|net|nom|or|org|sch)\.[a-z]{2}$"
+IP_ADDRESS = r"^(\d+\.\d+\.\d+\.\d+|\[.*\])$"
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -33,14 +36,24 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.array_max(F.array(*fits)) if fits else F.lit(None).cast("struct<size: int, rule: string, verdict: string>")
 
 
-def host_levels(host: Column) -> tuple[Column, Column]:
-    """The registered domain and the suffix of a host."""
-    labels = F.split(host, r"\.")
-    two = F.concat_ws(".", F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), F.lit(2)))
-    long = two.isin(*TWO_LABEL_SUFFIXES)
-    suffix = F.when(long, two).otherwise(F.element_at(labels, -1))
-    domain = F.when(long, F.concat_ws(".", F.slice(labels, F.greatest(F.size(labels) - 2, F.lit(1)), F.lit(3)))).otherwise(two)
-    return domain, suffix
+def site_name(host: Column) -> Column:
+    """The host without login, port and final dot: what its reputation is kept under."""
+    return F.regexp_replace(F.regexp_replace(host, r"^.*@|:\d*$", ""), r"\.$", "")
+
+
+def site_levels(name: Column, suffixes: Collection[str] = ()) -> tuple[Column, Column]:
+    """The registered domain and the suffix of a site name.
+
+    The suffix is the longest of ``suffixes`` that fits, of up to three labels; else two labels as in ``co.uk``; else the last label.
+    An IP address is its own domain, and all addresses share the suffix ``ip``.
+    """
+    labels = F.split(name, r"\.")
+    last = {n: F.concat_ws(".", F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), F.lit(n))) for n in (1, 2, 3, 4)}
+    listed = {n: last[n].isin(*suffixes) if suffixes else F.lit(False) for n in (2, 3)}
+    size = F.when(listed[3], 3).when(listed[2] | name.rlike(COUNTRY_SUFFIX), 2).otherwise(1)
+    pick = lambda extra: F.when(size == 3, last[3 + extra]).when(size == 2, last[2 + extra]).otherwise(last[1 + extra])
+    address = name.rlike(IP_ADDRESS)
+    return F.when(address, name).otherwise(pick(1)), F.when(address, "ip").otherwise(pick(0))
 
 
 def _shrunk(counts: DataFrame, level: str, parent: DataFrame | None, above: str | None) -> DataFrame:
@@ -66,7 +79,9 @@ def _shrunk(counts: DataFrame, level: str, parent: DataFrame | None, above: str
     return post.select(*counts.columns, mean.alias("mean"), F.sqrt(mean * (1 - mean) / (n + 1)).alias("deviation"))
 
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], worst: float = 0.5, deviations: float = 1.645) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], worst: float = 0.5, deviations: float = 1.645, suffixes: Collection[str] = ()
+) -> DataFrame:
     """``allow`` or ``block`` for every page.
 
     ``pages`` needs ``page_id`` and ``url``; ``outcomes`` has ``page_id`` and ``bad`` (0 or 1; null is no outcome). Returns one
@@ -76,21 +91,24 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], wor
     lower bound, ``deviations`` posterior standard deviations below the mean. Hosts without outcomes have the
     estimate of the nearest level that has some. A url that is null or has no ``://`` has an empty host and
     path, and is allowed unless the empty host is itself known to be bad. Repeated pages are judged each.
+    Ports, logins and final dots don't divide a host's reputation. ``suffixes`` adds names under which domains are registered, such as
+    those of a public suffix list.
     """
     host, path = host_and_path(F.col("url"))
-    urls = pages.select("page_id", host.alias("host"), path.alias("path"))
+    urls = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("site", site_name(F.col("host")))
     marks = outcomes.where("bad is not null").groupBy("page_id").agg(F.max("bad").alias("bad"))
-    domain, suffix = host_levels(F.col("host"))
-    levels = urls.groupBy("host").agg(F.count("*").alias("all")).select("host", domain.alias("domain"), suffix.alias("suffix"))
-    marked = urls.join(marks, "page_id").groupBy("host").agg(F.count("*").alias("pages"), F.sum("bad").alias("bad"))
-    hosts = levels.join(marked, "host", "left").withColumns({"pages": F.coalesce("pages", F.lit(0)), "bad": F.coalesce("bad", F.lit(0))})
-    hosts = cut(hosts, "hosts")
+    domain, suffix = site_levels(F.col("site"), suffixes)
+    levels = urls.select("site").distinct().select("site", domain.alias("domain"), suffix.alias("suffix"))
+    marked = urls.join(marks, "page_id").groupBy("site").agg(F.count("*").alias("pages"), F.sum("bad").alias("bad"))
+    sites = levels.join(marked, "site", "left").withColumns({"pages": F.coalesce("pages", F.lit(0)), "bad": F.coalesce("bad", F.lit(0))})
+    sites = cut(sites, "sites")
     sums = [F.sum("pages").alias("pages"), F.sum("bad").alias("bad")]
-    suffixes = _shrunk(hosts.groupBy("suffix").agg(*sums), "suffix", None, None)
-    domains = _shrunk(hosts.groupBy("domain", "suffix").agg(*sums), "domain", suffixes, "suffix")
-    known = _shrunk(hosts, "host", domains, "domain")
-    known = cut(known.select("host", F.col("mean").alias("bad_share"), (F.col("mean") - deviations * F.col("deviation")).alias("bad_bound")), "reputations")
+    # Each level is written once: the next one reads it several times.
+    known = cut(_shrunk(sites.groupBy("suffix").agg(*sums), "suffix", None, None), "suffixes")
+    known = cut(_shrunk(sites.groupBy("domain", "suffix").agg(*sums), "domain", known, "suffix"), "domains")
+    known = _shrunk(sites, "site", known, "domain")
+    known = cut(known.select("site", F.col("mean").alias("bad_share"), (F.col("mean") - deviations * F.col("deviation")).alias("bad_bound")), "reputations")
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
-    judged = urls.join(known, "host").withColumn("fit", rule)
+    judged = urls.join(known, "site").withColumn("fit", rule)
     verdict = F.coalesce("fit.verdict", F.when(F.col("bad_bound") > worst, "block").otherwise("allow"))
     return judged.select("page_id", "host", "path", F.col("fit.rule").alias("rule"), verdict.alias("verdict"), "bad_share", "bad_bound")

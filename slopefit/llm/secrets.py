@@ -80,7 +80,7 @@ def ssh_key_end(data: bytes) -> int:
             return 0
     count = int.from_bytes(data[at : at + 4], "big")
     at += 4
-    for _ in range(min(count, 64) + 1):
+    for _ in range(count + 1):  # ends with the data, whatever the count says
         if at + 4 > len(data):
             return 0
         at += 4 + int.from_bytes(data[at : at + 4], "big")
