@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from slopefit.functions import formula as fm
+from slopefit.functions.columns import ieee_div
 from slopefit.operators import scoring as sc
 from slopefit.operators import slopes as sl
 from slopefit.operators.breaks import level_breaks
 from slopefit.operators.constants import fit_constants
 from slopefit.operators.frames import formula_columns, score_frame
 from slopefit.operators.sequence import BUCKET, DEFAULT_SPAN, KEYLESS_SPAN, dense_positions, sequence_neighbours
+from slopefit.operators.series import good_rows
+from slopefit.operators.smoothing import smoothed_slopes
 from slopefit.plans.tickdata import DEFAULT_FORMULA, TickData
 from slopefit.session import read_back, read_table, table_dir, write_partitioned
 
 PAIR = [(0, 1)]
+DAY_MS = 86_400_000
 
 # Price after discount and tax, with quantity, price, discount and tax as var_0 to var_3.
 CHARGE_FORMULA = (
@@ -135,6 +139,31 @@ def formula_fit_breaks(spark: SparkSession, tables_dir: str, tree: Any = DEFAULT
     return found.select("file_id", "break_no", "row_idx", "ts", *scores, "share")
 
 
+def smoothed_slope_scores(
+    spark: SparkSession, tables_dir: str, tree: Any = DEFAULT_FORMULA, pair: tuple[int, int] = (0, 1), reach: int = DAY_MS, out_dir: str | None = None
+) -> DataFrame:
+    """A formula scored on every file against slopes of lines fitted over ``reach`` milliseconds to both sides of a row.
+
+    Unchanged prices and noise from tick to tick, which make the slopes of single steps infinite or random, hardly move these.
+    The slope of every row is written as a table with the row's values.
+    """
+    node = _tree(tree)
+    pair = sl.check_pair(*pair)
+    top = max(fm.max_variable(node) or 0, *pair)
+    data = TickData(spark, tables_dir)
+    values = [f"var_{j}" for j in range(4)]
+    rows = good_rows(data.classified).where(F.col("width") >= top).select("file_id", "line_no", "width", *values)
+    sloped = rows.join(smoothed_slopes(rows, pair, reach), ["file_id", "var_0"]).select("file_id", "line_no", "width", *values, "slope")
+    path = out_dir or table_dir(spark, tables_dir, f"smoothed_slopes_{pair[0]}_{pair[1]}_{reach}_{top}")
+    write_partitioned(sloped, path)
+    data.parsed.unpersist()
+    model = ieee_div(F.col(f"d_var_{pair[1]}"), F.col(f"d_var_{pair[0]}"))
+    errors = sc.with_gradient(read_back(sloped, path).where("slope is not null"), node, sorted(pair)).select("file_id", sc.row_error(F.col("slope"), model).alias("error"))
+    stats = errors.groupBy("file_id").agg(*sc.score_aggregates())
+    files = data.widths.where(F.col("width") >= top).select("file_id")
+    return sc.finish_scores(files.join(stats, "file_id", "left")).select("file_id", *sc.SCORE_COLUMNS)
+
+
 def fit_formula_constants(spark: SparkSession, tables_dir: str, tree: Any = PRICE_CURVE, method: str = "backward") -> DataFrame:
     """All constants of a formula calibrated together on each file that is wide enough for it."""
     node = _tree(tree)
