@@ -74,12 +74,13 @@ def compare_methods_per_file(spark: SparkSession, tables_dir: str, tree: Any = D
     """Backward against central scoring of one formula on every file."""
     node = _tree(tree)
     data = TickData(spark, tables_dir)
-    parts = []
-    for method in sl.METHODS:
-        s = per_file_scores(data, node, method).where("ok")
-        parts.append(s.select("file_id", *[F.col(c).alias(f"{method}_{c}") for c in ["n_rows", "score", "finite_score"]]))
-    both = parts[0].join(parts[1], "file_id")
-    return both.withColumn("finite_gap", F.col("central_finite_score") - F.col("backward_finite_score"))
+    stats = sc.method_pair_error_stats(data.series, node, list(sl.METHODS), PAIR, ["file_id"]).drop("x_var", "y_var")
+    files = data.widths.where(F.lit(max(fm.max_variable(node) or 0, 1)) <= F.col("width"))
+    files = files.select("file_id", F.explode(F.array(*map(F.lit, sl.METHODS))).alias("method"))
+    scored = sc.finish_scores(files.join(stats, ["file_id", "method"], "left"))
+    # one row for each file and method, so the maximum is that row's value
+    values = [F.max(F.when(F.col("method") == m, F.col(c))).alias(f"{m}_{c}") for m in sl.METHODS for c in ["n_rows", "score", "finite_score"]]
+    return scored.groupBy("file_id").agg(*values).withColumn("finite_gap", F.col("central_finite_score") - F.col("backward_finite_score"))
 
 
 def daily_scores(spark: SparkSession, tables_dir: str, tree: Any = DEFAULT_FORMULA, method: str = "backward", span: int = DEFAULT_SPAN) -> DataFrame:
