@@ -12,6 +12,7 @@ from conftest import TICK_FILES_SCHEMA, TICK_LINES_SCHEMA, stamp, tick_file, tic
 from slopefit.operators import series as sr
 from slopefit.plans import quality_jobs, series_jobs
 from slopefit.plans.tickdata import TickData
+from slopefit.sources import lines as ln
 
 # Made-up tick text for the tests, with every kind of dirt the parser handles.
 FILE_ONE = [
@@ -168,3 +169,18 @@ def test_strict_series_rejects_a_file_with_a_bad_line(spark, tables):
     state = {r.file_id: (r.strict_ok, r.strict_width) for r in files.collect()}
     assert state[1] == (False, 1) and state[2] == (True, 3)
     assert {r.file_id for r in rows.select("file_id").distinct().collect()} == {2}
+
+
+@pytest.fixture
+def many_lines(spark, tmp_path, monkeypatch):
+    """Ten files of eight lines, one of them delivered twice, where a task should group eight lines."""
+    monkeypatch.setattr(ln, "TASK_LINES", 8)
+    rows = [row for f in range(10) for row in tick_lines(f, [f"{stamp(i)},1.{i}" for i in range(8)], copies={3})]
+    return write_tables(spark, tmp_path, tick_lines=(rows, TICK_LINES_SCHEMA), tick_files=([tick_file(f, f"{f}.csv") for f in range(10)], TICK_FILES_SCHEMA))
+
+
+def test_more_lines_are_grouped_by_more_tasks(spark, many_lines):
+    found = ln.distinct_lines(TickData(spark, many_lines).tick_lines)
+    assert found.rdd.getNumPartitions() == 12
+    assert sorted(r["copies"] for r in found.collect()) == [1] * 70 + [2] * 10
+    assert quality_jobs.dedupe_redelivered_lines(spark, many_lines).count() == 80
