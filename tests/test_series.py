@@ -184,3 +184,9 @@ def test_more_lines_are_grouped_by_more_tasks(spark, many_lines):
     assert found.rdd.getNumPartitions() == 12
     assert sorted(r["copies"] for r in found.collect()) == [1] * 70 + [2] * 10
     assert quality_jobs.dedupe_redelivered_lines(spark, many_lines).count() == 80
+
+
+def test_comments_are_dropped_by_more_tasks_for_more_lines(spark, many_lines):
+    found = series_jobs.drop_comments(spark, many_lines)
+    assert found.rdd.getNumPartitions() == 12
+    assert found.count() == 80
