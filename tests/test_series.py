@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import TICK_FILES_SCHEMA, TICK_LINES_SCHEMA, stamp, tick_file, tick_lines, write_tables
+from conftest import T0, TICK_FILES_SCHEMA, TICK_LINES_SCHEMA, stamp, tick_file, tick_lines, write_tables
 from slopefit.operators import series as sr
 from slopefit.plans import quality_jobs, series_jobs
 from slopefit.plans.tickdata import TickData
@@ -190,3 +191,11 @@ def test_comments_are_dropped_by_more_tasks_for_more_lines(spark, many_lines):
     found = series_jobs.drop_comments(spark, many_lines)
     assert found.rdd.getNumPartitions() == 12
     assert found.count() == 80
+
+
+def test_late_lines_are_found_by_more_tasks_for_more_lines(spark, many_lines):
+    late = (0, 100, "late", T0 + dt.timedelta(days=1)), (0, 101, "in time", T0)
+    spark.createDataFrame(late, TICK_LINES_SCHEMA).write.mode("append").parquet(f"{many_lines}/tick_lines.parquet")
+    found = quality_jobs.late_landed_lines(spark, many_lines)
+    assert found.rdd.getNumPartitions() == 12
+    assert (0, 100) in [(r["file_id"], r["line_no"]) for r in found.collect()]
