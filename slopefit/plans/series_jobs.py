@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from slopefit.functions import formula as fm
 from slopefit.functions.columns import ieee_div, with_trees
 from slopefit.operators import scoring as sc
+from slopefit.operators import series as sr
 from slopefit.operators import slopes as sl
 from slopefit.operators.confidence import pair_confidence
 from slopefit.operators.sequence import BUCKET, DEFAULT_SPAN, sequence_neighbours
 from slopefit.plans.tickdata import DEFAULT_FORMULA, TickData
 from slopefit.session import read_back, table_dir, write_partitioned
 from slopefit.sources import ticks
-from slopefit.sources.lines import distinct_lines, drop_comments as _drop_comments
+from slopefit.sources.lines import distinct_lines, drop_comments as _drop_comments, parsed_lines
 
 # Default formula for the formula-column jobs: it reads var_0..var_2, so files
 # with a narrower layout show the null rule.
@@ -67,7 +68,9 @@ def ingest_tick_lines(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every non-comment line that cannot become a series row, with its first failing reason."""
-    return TickData(spark, tables_dir).quarantine
+    data = TickData(spark, tables_dir)
+    # read only once, so the parsed lines aren't kept, and no more of them is worked out than the reasons need
+    return sr.quarantine(sr.classify(parsed_lines(data.tick_lines, data.tick_files, data.span)))
 
 
 def parse_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:

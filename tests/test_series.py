@@ -199,3 +199,12 @@ def test_late_lines_are_found_by_more_tasks_for_more_lines(spark, many_lines):
     found = quality_jobs.late_landed_lines(spark, many_lines)
     assert found.rdd.getNumPartitions() == 12
     assert (0, 100) in [(r["file_id"], r["line_no"]) for r in found.collect()]
+
+
+def test_bad_lines_are_split_once_and_not_kept(spark, many_lines):
+    bad = [(3, 100, f"{stamp(1)},x", T0), (3, 101, "# a comment", T0), (3, 102, f" {stamp(2)} , 2.5 ,", T0), (3, 103, "", T0)]
+    spark.createDataFrame(bad, TICK_LINES_SCHEMA).write.mode("append").parquet(f"{many_lines}/tick_lines.parquet")
+    found = series_jobs.quarantine_bad_lines(spark, many_lines)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1 and "InMemoryRelation" not in plan
+    assert sorted((r["line_no"], r["reason"]) for r in found.collect()) == [(100, "bad_number"), (103, "blank")]
