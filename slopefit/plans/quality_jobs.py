@@ -69,7 +69,7 @@ def line_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_width_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file and field count: how many data lines have it, and the first of them."""
     data = TickData(spark, tables_dir)
-    lines = data.parsed.where(~F.col("is_comment"))
+    lines = data.lines.where(~F.col("is_comment"))
     return lines.groupBy("file_id", F.col("n_fields").cast("int").alias("n_fields")).agg(
         F.count(F.lit(1)).alias("lines"), F.min("line_no").alias("first_line_no")
     )

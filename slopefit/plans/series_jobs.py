@@ -22,7 +22,7 @@ from slopefit.operators.sequence import BUCKET, DEFAULT_SPAN, sequence_neighbour
 from slopefit.plans.tickdata import DEFAULT_FORMULA, TickData
 from slopefit.session import read_back, table_dir, write_partitioned
 from slopefit.sources import ticks
-from slopefit.sources.lines import distinct_lines, drop_comments as _drop_comments, parsed_lines
+from slopefit.sources.lines import distinct_lines, drop_comments as _drop_comments
 
 # Default formula for the formula-column jobs: it reads var_0..var_2, so files
 # with a narrower layout show the null rule.
@@ -58,6 +58,7 @@ def ingest_tick_lines(spark: SparkSession, tables_dir: str, out_dir: str | None
     rows. Returns the series read back from storage.
     """
     data = TickData(spark, tables_dir, span)
+    data.parsed  # persisted first, as both tables are made from it
     series_path = out_dir or table_dir(spark, tables_dir, "tick_series")
     quarantine_path = f"{series_path}_quarantine"
     series = data.series_columns()
@@ -68,9 +69,7 @@ def ingest_tick_lines(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every non-comment line that cannot become a series row, with its first failing reason."""
-    data = TickData(spark, tables_dir)
-    # read only once, so the parsed lines aren't kept, and no more of them is worked out than the reasons need
-    return sr.quarantine(sr.classify(parsed_lines(data.tick_lines, data.tick_files, data.span)))
+    return TickData(spark, tables_dir).quarantine
 
 
 def parse_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +90,7 @@ def parse_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def with_epoch_millis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Local date-time text of each line read in its file's zone: instant and epoch ms."""
     data = TickData(spark, tables_dir)
-    c = data.parsed.where(~F.col("is_comment") & F.col("registered"))
+    c = data.lines.where(~F.col("is_comment") & F.col("registered"))
     stamp = ticks.trim_space(F.substring_index(F.col("value"), ",", 1))
     return c.select(
         "file_id",

@@ -208,3 +208,11 @@ def test_bad_lines_are_split_once_and_not_kept(spark, many_lines):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(") == 1 and "InMemoryRelation" not in plan
     assert sorted((r["line_no"], r["reason"]) for r in found.collect()) == [(100, "bad_number"), (103, "blank")]
+
+
+def test_series_keeps_no_texts_of_lines(spark, many_lines):
+    spark.catalog.clearCache()
+    data = TickData(spark, many_lines)
+    assert data.series.count() == 80
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == 1  # the rows with their neighbours, not the lines they are parsed from
+    assert sr.good_rows(data.classified)._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
