@@ -216,3 +216,23 @@ def test_series_keeps_no_texts_of_lines(spark, many_lines):
     assert data.series.count() == 80
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == 1  # the rows with their neighbours, not the lines they are parsed from
     assert sr.good_rows(data.classified)._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_files_that_load_strictly_are_found_in_one_reading(spark, tmp_path):
+    files = {
+        1: ["# a comment", f"{stamp(0)},1,2,3,4,5", f"{stamp(1)},1,2,3,4,5,x"],
+        2: [f"{stamp(0)},1,2,3,4,5", f"{stamp(1)},1,2,3,4,x"],
+        3: [f"{stamp(0)},1,2", f"{stamp(1)},1"],
+        4: [f"{stamp(0)},1", f"{stamp(1)},1,x", " ,"],
+        5: [f"{stamp(0)},1", "20290132 000000000,1"],
+        6: [f"{stamp(0)} , 1 ", f"{stamp(1)},1,x"],
+        7: ["# only comments"],
+    }
+    lines = [row for f, values in files.items() for row in tick_lines(f, values, copies={1})]
+    folder = write_tables(spark, tmp_path, tick_lines=(lines, TICK_LINES_SCHEMA), tick_files=([tick_file(f, f"{f}.csv") for f in files], TICK_FILES_SCHEMA))
+    data = TickData(spark, folder)
+    found = sr.strict_files(data.lines)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    found = {r["file_id"]: (r["data_lines"], r["strict_ok"]) for r in found.collect()}
+    assert found == {1: (2, True), 2: (2, False), 3: (2, False), 4: (3, False), 5: (2, False), 6: (2, True)}
+    assert found == {r["file_id"]: (r["data_lines"], r["strict_ok"]) for r in data.strict()[1].collect()}
